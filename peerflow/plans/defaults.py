@@ -18,3 +18,6 @@ LEAVE_TIMES = 3
 LEAVE_DAYS = 30
 LEAVE_TIMES_SPEC = 1
 AS_OF = dt.date(2024, 3, 31)
+
+# The day new checks are dated when review commands are applied ("today").
+COMMANDS_AS_OF = dt.date(2024, 9, 1)

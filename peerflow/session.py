@@ -60,3 +60,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used between the steps of multi-step write jobs, so each step plans and
+    recovers from stored data instead of replaying every earlier step.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

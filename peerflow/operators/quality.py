@@ -29,8 +29,8 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _union(frames: list[DataFrame], t: Tables) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames) if frames else _empty(t)
 
 
 def validate_not_null(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -43,7 +43,7 @@ def validate_not_null(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataF
         frames.append(
             found.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), "column_name", "key")
         )
-    return _union(frames).distinct()
+    return _union(frames, t).distinct()
 
 
 def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -55,7 +55,7 @@ def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
             t.get(table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
         )
         frames.append(_violations(dup.select(_key_text(table)), table, "primary_key", key))
-    return _union(frames)
+    return _union(frames, t)
 
 
 def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -78,9 +78,9 @@ def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
         by_parent.setdefault((parent, parent_key), []).append(refs)
     for (parent, parent_key), refs in by_parent.items():
         keys = t.get(parent).select(F.col(parent_key).alias("ref")).where(F.col("ref").isNotNull()).distinct()
-        missing = _union(refs).join(keys, "ref", "left_anti")
+        missing = _union(refs, t).join(keys, "ref", "left_anti")
         frames.append(missing.select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "key"))
-    return _union(frames).distinct()
+    return _union(frames, t).distinct()
 
 
 def validate_status(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -90,7 +90,7 @@ def validate_status(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFra
         if table in tables:
             bad = t.get(table).where(F.col("state").isNotNull() & ~F.col("state").isin(*STATES))
             frames.append(_violations(bad.select(_key_text(table)), table, "status", "state"))
-    return _union(frames).distinct() if frames else _empty(t)
+    return _union(frames, t).distinct()
 
 
 def validate_visit_state(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -108,7 +108,7 @@ def validate_lengths(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFr
         if table in tables:
             long_rows = t.get(table).where(F.length(column) > limit)
             frames.append(_violations(long_rows.select(_key_text(table)), table, "length", column))
-    return _union(frames).distinct()
+    return _union(frames, t).distinct()
 
 
 def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -121,7 +121,7 @@ def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
         validate_visit_state(t, tables),
         validate_lengths(t, tables),
     ]
-    return _union(parts).distinct()
+    return _union(parts, t).distinct()
 
 
 def _empty(t: Tables) -> DataFrame:

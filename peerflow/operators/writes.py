@@ -72,15 +72,17 @@ def _is(c: str) -> Column:
 
 # ---------------------------------------------------------------- XP awards
 
-def add_xp(t: Tables, requests: DataFrame, semantics: str = CODE, materialize: Materialize = checkpointed) -> BatchResult:
-    """Accept or refuse XP awards by their check's outcome and the task's maximum.
+def xp_reasons(t: Tables, awards: DataFrame, semantics: str = CODE) -> DataFrame:
+    """``awards`` (any columns plus check_id, xp_amount) with the reason each is refused, NULL if accepted.
 
     The outcome reads the states of the check's highest-id review and test
     rows.  As coded, a check with no review is not unsuccessful, so its award
     passes; with ``semantics="spec"`` the check must really have succeeded.
-    Requests do not affect each other.
+    Awards do not affect each other.  Only the logs of the awarded checks are
+    aggregated: the award ids are broadcast-sized in practice and semi-join
+    the logs before any shuffle.
     """
-    wanted = requests.select("check_id").distinct()
+    wanted = awards.select("check_id").distinct()
     checks = unique_rows(t.checks).select(F.col("id").alias("check_id"), "task").join(wanted, "check_id", "left_semi")
     reviews = t.p2p.join(wanted, "check_id", "left_semi").groupBy("check_id").agg(
         F.max_by("state", "id").alias("p_state")
@@ -90,7 +92,7 @@ def add_xp(t: Tables, requests: DataFrame, semantics: str = CODE, materialize: M
     )
     tasks = F.broadcast(t.tasks.select(F.col("title").alias("task"), "max_xp", F.lit(True).alias("known_task")))
     rows = (
-        requests.join(checks.withColumn("known_check", F.lit(True)), "check_id", "left")
+        awards.join(checks.withColumn("known_check", F.lit(True)), "check_id", "left")
         .join(tasks, "task", "left")
         .join(reviews, "check_id", "left")
         .join(tests, "check_id", "left")
@@ -108,12 +110,23 @@ def add_xp(t: Tables, requests: DataFrame, semantics: str = CODE, materialize: M
         .when(unsuccessful, "check_not_successful")
         .when(F.col("xp_amount") > F.col("max_xp"), "above_max_xp")
     )
+    return rows.select(*awards.columns, reason.alias("reason"))
+
+
+def add_xp(
+    t: Tables,
+    requests: DataFrame,
+    semantics: str = CODE,
+    materialize: Materialize = checkpointed,
+    bases: Tables | None = None,
+) -> BatchResult:
+    """Accept or refuse XP requests ``(seq, check_id, xp_amount)``; accepted ones get new ids."""
     decided = materialize(
-        rows.select("seq", "check_id", "xp_amount", reason.alias("reason")).withColumn(
+        xp_reasons(t, requests.select("seq", "check_id", "xp_amount"), semantics).withColumn(
             "accepted", F.col("reason").isNull()
         )
     )
-    added = decided.where("accepted").crossJoin(F.broadcast(id_base(t.xp))).select(
+    added = decided.where("accepted").crossJoin(F.broadcast(id_base((bases or t).xp))).select(
         (F.col("base") + F.col("seq")).alias("id"), "check_id", "xp_amount"
     )
     return BatchResult(decisions=decided.select("seq", "accepted", "reason"), added={"xp": added})
@@ -135,8 +148,12 @@ def _known(commands: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date) -> DataFrame:
-    """Every review command with ``accepted``, ``reason`` and, when accepted, its new rows' ids."""
+def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date, bases: Tables | None = None) -> DataFrame:
+    """Every review command with ``accepted``, ``reason`` and, when accepted, its new rows' ids.
+
+    New ids start above the ids of ``bases`` (default ``t``).
+    """
+    bases = bases or t
     rows = _known(commands, t)
     state = F.col("state")
     pre = (
@@ -157,8 +174,8 @@ def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date) -> DataFrame
         .groupBy(*KEY)
         .agg(F.max_by("state", "id").alias("last_state"), F.max("check_id").alias("last_check"))
     )
-    checks_base = id_base(t.checks).withColumnRenamed("base", "checks_base")
-    p2p_base = id_base(t.p2p).withColumnRenamed("base", "p2p_base")
+    checks_base = id_base(bases.checks).withColumnRenamed("base", "checks_base")
+    p2p_base = id_base(bases.p2p).withColumnRenamed("base", "p2p_base")
     w = Window.partitionBy(*KEY).orderBy("seq")
     is_start = F.col("state") == START
     decided = (
@@ -240,7 +257,9 @@ def _stored_targets(t: Tables, pairs: DataFrame, semantics: str) -> DataFrame:
     return reviews.groupBy("checked_peer", "task").agg(F.max_by("check_id", order).alias("stored_target"))
 
 
-def _decide_tests(t: Tables, commands: DataFrame, events: DataFrame | None, semantics: str) -> DataFrame:
+def _decide_tests(
+    t: Tables, commands: DataFrame, events: DataFrame | None, semantics: str, bases: Tables | None = None
+) -> DataFrame:
     """Every test command with ``accepted``, ``reason``, ``target`` and its new verter id.
 
     ``events`` are accepted review commands of the same batch
@@ -312,7 +331,7 @@ def _decide_tests(t: Tables, commands: DataFrame, events: DataFrame | None, sema
         .when(is_result & ~F.col("started"), "not_started")
         .when(is_result & ~accept_result, "already_finished")
     )
-    verter_base = id_base(t.verter).withColumnRenamed("base", "verter_base")
+    verter_base = id_base((bases or t).verter).withColumnRenamed("base", "verter_base")
     return (
         cmds.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
@@ -336,20 +355,30 @@ def add_verter(
 
 
 def apply_check_commands(
-    t: Tables, commands: DataFrame, as_of: dt.date, materialize: Materialize = checkpointed
+    t: Tables,
+    commands: DataFrame,
+    as_of: dt.date,
+    materialize: Materialize = checkpointed,
+    bases: Tables | None = None,
 ) -> BatchResult:
     """Apply review and test commands of one batch in a single ``seq`` order.
 
     Review commands never depend on test commands, so they are decided
     first.  Each test command then resolves its target as of its own
-    ``seq`` from the accepted review commands before it.
+    ``seq`` from the accepted review commands before it.  New ids start above
+    the ids of ``bases`` (default ``t``); a stream passes its starting tables
+    so ids do not depend on where batches begin.
     """
     kind = F.col("kind")
-    reviews = materialize(_decide_reviews(t, commands.where(kind == "p2p").drop("kind"), as_of))
+    reviews = materialize(_decide_reviews(t, commands.where(kind == "p2p").drop("kind"), as_of, bases))
     events = reviews.where("accepted").select("seq", "checked_peer", "task", "check_id", "state")
     tests = materialize(
         _decide_tests(
-            t, commands.where(kind == "verter").select("seq", "checked_peer", "task", "state", "time_us"), events, CODE
+            t,
+            commands.where(kind == "verter").select("seq", "checked_peer", "task", "state", "time_us"),
+            events,
+            CODE,
+            bases,
         )
     )
     other = commands.where(kind.isNull() | ~kind.isin("p2p", "verter")).select(

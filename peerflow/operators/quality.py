@@ -33,17 +33,39 @@ def _union(frames: list[DataFrame], t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, frames) if frames else _empty(t)
 
 
+def _row_rules(t: Tables, table: str) -> DataFrame:
+    """Violations decidable from one row alone (NULLs, states, lengths), in one pass over ``table``.
+
+    Each row yields an array of ``(rule, column)`` findings that is exploded,
+    so the table is scanned once whatever the number of rules.
+    """
+    findings = []
+    for f in SCHEMAS[table].fields:
+        if f.name not in NULLABLE.get(table, ()):
+            findings.append(F.when(F.col(f.name).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(f.name).alias("column_name"))))
+    if table in ("p2p", "verter"):
+        bad = F.col("state").isNotNull() & ~F.col("state").isin(*STATES)
+        findings.append(F.when(bad, F.struct(F.lit("status").alias("rule"), F.lit("state").alias("column_name"))))
+    if table == "time_tracking":
+        bad = F.col("state").isNotNull() & ~F.col("state").isin(1, 2)
+        findings.append(F.when(bad, F.struct(F.lit("visit_state").alias("rule"), F.lit("state").alias("column_name"))))
+    for tbl, column, limit in LENGTH_LIMITS:
+        if tbl == table:
+            findings.append(
+                F.when(F.length(column) > limit, F.struct(F.lit("length").alias("rule"), F.lit(column).alias("column_name")))
+            )
+    found = t.get(table).select(_key_text(table), F.explode(F.array_compact(F.array(*findings))).alias("v"))
+    return found.select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "key")
+
+
+def row_rule_violations(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Row-level violations of every listed table, de-duplicated."""
+    return _union([_row_rules(t, table) for table in tables], t).distinct()
+
+
 def validate_not_null(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Every NULL in a required column; one pass per table."""
-    frames = []
-    for table in tables:
-        required = [f.name for f in SCHEMAS[table].fields if f.name not in NULLABLE.get(table, ())]
-        nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
-        found = t.get(table).select(_key_text(table), F.explode(nulls).alias("column_name"))
-        frames.append(
-            found.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), "column_name", "key")
-        )
-    return _union(frames, t).distinct()
+    return row_rule_violations(t, tables).where(F.col("rule") == "not_null")
 
 
 def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -85,41 +107,30 @@ def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
 
 def validate_status(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Review and test rows whose state is not exactly Start, Success or Failure."""
-    frames = []
-    for table in ("p2p", "verter"):
-        if table in tables:
-            bad = t.get(table).where(F.col("state").isNotNull() & ~F.col("state").isin(*STATES))
-            frames.append(_violations(bad.select(_key_text(table)), table, "status", "state"))
-    return _union(frames, t).distinct()
+    return row_rule_violations(t, tuple(n for n in tables if n in ("p2p", "verter"))).where(F.col("rule") == "status")
 
 
 def validate_visit_state(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Gate-log rows whose state is neither 1 nor 2 (NULL passes)."""
-    if "time_tracking" not in tables:
-        return _empty(t)
-    bad = t.time_tracking.where(F.col("state").isNotNull() & ~F.col("state").isin(1, 2))
-    return _violations(bad.select(_key_text("time_tracking")), "time_tracking", "visit_state", "state").distinct()
+    return row_rule_violations(t, tuple(n for n in tables if n == "time_tracking")).where(F.col("rule") == "visit_state")
 
 
 def validate_lengths(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Nicknames over 30 and titles over 50 characters."""
-    frames = []
-    for table, column, limit in LENGTH_LIMITS:
-        if table in tables:
-            long_rows = t.get(table).where(F.length(column) > limit)
-            frames.append(_violations(long_rows.select(_key_text(table)), table, "length", column))
-    return _union(frames, t).distinct()
+    limited = {tbl for tbl, _, _ in LENGTH_LIMITS}
+    return row_rule_violations(t, tuple(n for n in tables if n in limited)).where(F.col("rule") == "length")
 
 
 def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
-    """All constraint violations of the tables in one report."""
+    """All constraint violations of the tables in one report.
+
+    Row-level rules share one scan per table; key uniqueness is one
+    aggregation per table; references to one parent share one anti join.
+    """
     parts = [
-        validate_not_null(t, tables),
+        _union([_row_rules(t, table) for table in tables], t),
         validate_primary_keys(t, tables),
         validate_foreign_keys(t, tables),
-        validate_status(t, tables),
-        validate_visit_state(t, tables),
-        validate_lengths(t, tables),
     ]
     return _union(parts, t).distinct()
 

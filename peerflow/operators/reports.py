@@ -209,24 +209,28 @@ def passed_two_not_third(t: Tables, t1: str, t2: str, t3: str) -> DataFrame:
 def prerequisite_depth(t: Tables) -> DataFrame:
     """Steps from a root task (depth 0) to each task reachable from one.
 
-    Tasks in or below a cycle, or below a missing parent, are never reached.
-    The recursion walks the catalogue one level per step; a chain can be no
-    longer than the catalogue, which bounds the number of levels.
+    Pointer jumping: every task holds an ancestor and its distance, and each
+    round replaces the ancestor by the ancestor's ancestor, doubling the
+    distance covered; roots point to themselves at distance 0.  After
+    ceil(log2(n)) + 1 rounds every reachable task points at its root.  Tasks
+    in or below a cycle never reach a root, and a chain through a missing
+    title loses its rows at the failed join, so both are omitted.  The
+    catalogue has a fixed, small size, so each round broadcasts it.
     """
-    spark = t.tasks.sparkSession
-    levels = t.tasks.count() + 1
-    return spark.sql(
-        f"""
-        WITH RECURSIVE depth(task, prev_count) MAX RECURSION LEVEL {levels} AS (
-            SELECT title, 0 FROM {{tasks}} WHERE parent_task IS NULL
-            UNION ALL
-            SELECT c.title, d.prev_count + 1
-            FROM {{tasks}} c JOIN depth d ON c.parent_task = d.task
-        )
-        SELECT task, CAST(prev_count AS INT) AS prev_count FROM depth
-        """,
-        tasks=t.tasks.select("title", "parent_task"),
+    tasks = t.tasks.select("title", "parent_task")
+    rounds = max(t.tasks.count(), 1).bit_length() + 1
+    hops = tasks.select(
+        F.col("title").alias("task"),
+        F.coalesce("parent_task", "title").alias("anc"),
+        F.when(F.col("parent_task").isNull(), 0).otherwise(1).alias("dist"),
     )
+    for _ in range(rounds):
+        up = hops.select(F.col("task").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"))
+        hops = hops.join(F.broadcast(up), "anc").select(
+            "task", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist")
+        )
+    roots = tasks.where(F.col("parent_task").isNull()).select(F.col("title").alias("anc"))
+    return hops.join(F.broadcast(roots), "anc", "left_semi").select("task", F.col("dist").cast("int").alias("prev_count"))
 
 
 def _task_matches(t: Tables, check_tasks: DataFrame) -> DataFrame:

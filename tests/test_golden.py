@@ -1,0 +1,128 @@
+"""Reports on the hand-built school equal the answers worked out by hand."""
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
+from peerflow.operators import audits, outcomes, quality, reports, variants
+from tests.golden import TITLES, build
+
+def D(m, d):
+    return dt.date(2023, m, d)
+
+
+@pytest.fixture(scope="module")
+def school(spark):
+    return build(spark)
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_outcomes(school):
+    got = {r.id: (r.is_success, r.is_failure) for r in outcomes.check_outcomes(school).collect()}
+    assert sorted(i for i, (ok, _) in got.items() if ok) == [1, 2, 4, 5, 6, 7, 8, 9, 10, 12, 13, 14, 16]
+    assert sorted(i for i, (_, bad) in got.items() if bad) == [3, 11, 15]
+
+
+def test_net_transfers(school):
+    assert rows(reports.net_transfers(school)) == [
+        ("p1", "p2", -1), ("p1", "p4", 2), ("p1", "p5", 0), ("p2", "p3", -2), ("p2", "p4", -1),
+        ("p2", "p5", -1), ("p3", "p4", -1), ("p3", "p5", -1), ("p4", "p5", 1),
+    ]
+
+
+def test_awarded_tasks(school):
+    base = rows(reports.awarded_tasks(school))
+    assert len(base) == 14 and ("p2", "CPP2", 430) in base
+    spec = rows(variants.awarded_tasks_spec(school))
+    assert len(spec) == 13 and ("p2", "CPP2", 430) not in spec
+
+
+def test_stayed_on_campus(school):
+    assert rows(reports.stayed_on_campus(school, dt.date(2023, 10, 29))) == [("p5",)]
+    assert rows(variants.stayed_on_campus_spec(school, dt.date(2023, 10, 29))) == [("p1",), ("p2",), ("p3",), ("p5",)]
+    assert rows(reports.stayed_on_campus(school, dt.date(2023, 10, 30))) == []
+    assert rows(variants.stayed_on_campus_spec(school, dt.date(2023, 10, 30))) == []
+
+
+def test_points_change_both_ways(school):
+    want = [("p5", 1), ("p4", 1), ("p1", 1), ("p6", 0), ("p3", 0), ("p2", -3)]
+    assert [tuple(r) for r in reports.points_change_from_net(school).collect()] == want
+    assert rows(reports.points_change(school)) == sorted(want)
+
+
+def test_top_task_per_day(school):
+    got = rows(reports.top_task_per_day(school))
+    assert len(got) == 12 and len({d for d, _ in got}) == 11
+    assert [t for d, t in got if d == D(5, 1)] == [TITLES["C2"]]
+    assert sorted(t for d, t in got if d == D(5, 10)) == sorted([TITLES["DO1"], TITLES["CPP1"]])
+
+
+def test_block_finishers(school):
+    assert rows(reports.block_finishers(school, "C")) == [
+        ("p1", D(5, 1)), ("p2", D(5, 1)), ("p3", D(5, 3)), ("p4", D(5, 4)), ("p5", D(5, 6)),
+    ]
+    assert rows(reports.block_finishers(school, "cpp")) == [("p2", D(5, 16))]
+    assert rows(reports.block_finishers(school, "DO")) == []
+
+
+def test_recommended_reviewer(school):
+    assert rows(reports.recommended_reviewer(school)) == [
+        ("p1", "p3"), ("p2", "p3"), ("p2", "p4"), ("p3", "p2"), ("p3", "p4"),
+    ]
+
+
+def test_block_participation(school):
+    assert rows(reports.block_participation(school, "C", "CPP")) == [(5, 1, 1, 1)]
+    assert rows(variants.block_participation_spec(school, "C", "CPP")) == [
+        (Decimal("66.67"), Decimal("0.00"), Decimal("16.67"), Decimal("16.67"))
+    ]
+
+
+def test_birthday_checks(school):
+    assert rows(reports.birthday_checks(school)) == [(80, 20)]
+    assert rows(variants.birthday_checks_spec(school)) == [(Decimal("66.67"), Decimal("16.67"))]
+
+
+def test_passed_two_not_third(school):
+    got = reports.passed_two_not_third(school, TITLES["C1"], TITLES["C2"], TITLES["DO1"])
+    assert rows(got) == [("p2",), ("p3",), ("p4",), ("p5",)]
+
+
+def test_prerequisite_depth(school):
+    want = {"C1": 0, "C2": 1, "DO1": 2, "CPP1": 2, "DO2": 3, "CPP2": 3, "A1": 4, "A2": 5}
+    assert rows(reports.prerequisite_depth(school)) == sorted((TITLES[k], v) for k, v in want.items())
+
+
+def test_lucky_days(school):
+    assert rows(reports.lucky_days(school, 2)) == [(D(2, 1),), (D(5, 1),), (D(5, 10),)]
+    assert rows(reports.lucky_days(school, 3)) == [(D(5, 1),)]
+
+
+def test_top_xp_peer(school):
+    assert rows(reports.top_xp_peer(school)) == [("p2", 2080)]
+
+
+def test_campus_attendance(school):
+    assert rows(reports.early_arrivers(school, 12 * 3600 * 10**6, 3)) == [("p2",)]
+    assert rows(reports.early_arrivers(school, 20 * 3600 * 10**6, 1)) == [("p1",), ("p2",), ("p3",)]
+    assert rows(reports.frequent_leavers(school, 2, 1, dt.date(2023, 10, 30))) == [("p2",)]
+    assert rows(variants.frequent_leavers_spec(school, 2, 1, dt.date(2023, 10, 30))) == []
+
+
+def test_early_entry_share(school):
+    assert rows(reports.early_entry_share(school)) == []
+    assert rows(variants.early_entry_share_spec(school)) == [("April", 0), ("February", 0), ("June", 0), ("May", 75)]
+
+
+def test_audits(school):
+    assert rows(audits.audit_xp(school).select("id")) == [(15,)]
+    assert rows(audits.audit_visits(school).select("peer", "date")) == [
+        ("p2", dt.date(2023, 10, 30)), ("p5", dt.date(2023, 10, 29)),
+    ]
+    for name in ("audit_task_tree", "audit_p2p_stages", "audit_open_reviews", "audit_verter_stages", "audit_ledger"):
+        assert getattr(audits, name)(school).count() == 0, name
+    assert quality.validate_all(school).count() == 0

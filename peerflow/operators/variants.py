@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.functions import in_block, month_name, percent_2dp, percent_floor
 from peerflow.functions.columns import NOON_US
 from peerflow.operators.outcomes import block_tasks, check_outcomes
+from peerflow.operators.runs import days_with_run
 from peerflow.operators.reports import _birthday_match, _entries_of_known_peers, _top_votes, _vote_counts
 from peerflow.schema import ENTERED, LEFT
 from peerflow.tables import Tables, unique_rows
@@ -111,8 +112,9 @@ def lucky_days_spec(t: Tables, n: int) -> DataFrame:
 
     Per day, checks are ordered by (start_us, id); pending checks are
     skipped.  A lucky check passed, did not fail, and its best award reaches
-    80% of its task's positive maximum; any other check breaks the run.  Runs
-    are islands between breakers: a running count of breakers numbers them.
+    80% of its task's positive maximum; any other check breaks the run.  The
+    runs are found by :func:`peerflow.operators.runs.days_with_run`, which
+    spreads a busy day over many tasks.
     """
     outcomes = check_outcomes(t).where(
         F.col("date").isNotNull() & F.col("start_us").isNotNull() & (F.col("is_success") | F.col("is_failure"))
@@ -127,10 +129,7 @@ def lucky_days_spec(t: Tables, n: int) -> DataFrame:
         & (F.col("best_xp").cast("long") * 5 >= F.col("max_xp").cast("long") * 4)
     )
     flagged = rows.select("date", "start_us", "id", F.coalesce(lucky, F.lit(False)).alias("lucky"))
-    order = Window.partitionBy("date").orderBy("start_us", "id").rowsBetween(Window.unboundedPreceding, 0)
-    islands = flagged.withColumn("island", F.sum(F.when(F.col("lucky"), 0).otherwise(1)).over(order))
-    runs = islands.where("lucky").groupBy("date", "island").agg(F.count("*").alias("run"))
-    return runs.where(F.col("run") >= n).select(F.col("date").alias("lucky_day")).distinct()
+    return days_with_run(flagged, n).select(F.col("date").alias("lucky_day"))
 
 
 def frequent_leavers_spec(t: Tables, m: int, n: int, as_of: dt.date) -> DataFrame:

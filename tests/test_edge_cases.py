@@ -153,3 +153,35 @@ def test_block_name_is_literal_and_case_free(spark):
     assert [r.title for r in block_tasks(t, "CPP").collect()] == ["cpp2_y"]
     assert sorted(r.title for r in block_tasks(t, "cpp").collect()) == ["cpp2_y"]
     assert block_tasks(t, "C").count() == 0
+
+
+def test_runs_stitch_across_slices(spark):
+    """Tiny Arrow batches force runs to cross slice boundaries."""
+    import random
+
+    from peerflow.operators.runs import days_with_run
+
+    rng = random.Random(7)
+    rows = []
+    for d in range(6):
+        for i in range(rng.randint(1, 40)):
+            rows.append((dt.date(2024, 1, 1 + d), rng.randint(0, 5) * H, d * 1000 + i, rng.random() < 0.8))
+    flags = spark.createDataFrame(rows, "date date, start_us long, id long, lucky boolean")
+
+    def brute(n):
+        days = set()
+        for d in {r[0] for r in rows}:
+            run = best = 0
+            for r in sorted((r for r in rows if r[0] == d), key=lambda r: (r[1], r[2])):
+                run = run + 1 if r[3] else 0
+                best = max(best, run)
+            if best >= n:
+                days.add(d)
+        return days
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        for n in (1, 2, 4, 7, 12):
+            assert {r.date for r in days_with_run(flags, n).collect()} == brute(n), n
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -19,12 +19,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collections.abc import Callable
 
 from peerflow.operators.ledger import apply_payments
+from peerflow.operators.sequences import last_value
 from peerflow.schema import FAILURE, START, STATES, SUCCESS
 from peerflow.session import checkpointed
 from peerflow.tables import Tables, unique_rows
@@ -148,10 +149,13 @@ def _known(commands: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date, bases: Tables | None = None) -> DataFrame:
+def _decide_reviews(
+    t: Tables, commands: DataFrame, as_of: dt.date, bases: Tables | None, materialize: Materialize
+) -> DataFrame:
     """Every review command with ``accepted``, ``reason`` and, when accepted, its new rows' ids.
 
-    New ids start above the ids of ``bases`` (default ``t``).
+    New ids start above the ids of ``bases`` (default ``t``).  Intermediate
+    steps are stored with ``materialize`` so each step plans from stored rows.
     """
     bases = bases or t
     rows = _known(commands, t)
@@ -176,26 +180,25 @@ def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date, bases: Table
     )
     checks_base = id_base(bases.checks).withColumnRenamed("base", "checks_base")
     p2p_base = id_base(bases.p2p).withColumnRenamed("base", "p2p_base")
-    w = Window.partitionBy(*KEY).orderBy("seq")
     is_start = F.col("state") == START
-    decided = (
+    decided = materialize(
         valid.join(stored, KEY, "left")
         .crossJoin(F.broadcast(checks_base))
         .crossJoin(F.broadcast(p2p_base))
         .withColumn("is_start", is_start)
-        .withColumn(
+    )
+    decided = last_value(decided, KEY, F.col("is_start"), "previous_start", inclusive=False)
+    decided = (
+        decided.withColumn(
             "open_before",
-            F.coalesce(F.lag("is_start").over(w), F.coalesce(F.col("last_state") == START, F.lit(False))),
+            F.coalesce(F.col("previous_start"), F.coalesce(F.col("last_state") == START, F.lit(False))),
         )
         .withColumn("accepted", F.col("is_start") != F.col("open_before"))
         .withColumn("new_check", F.when(F.col("accepted") & F.col("is_start"), F.col("checks_base") + F.col("seq")))
-        .withColumn(
-            "check_id",
-            F.coalesce(
-                F.last("new_check", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-                F.col("last_check"),
-            ),
-        )
+    )
+    decided = last_value(materialize(decided), KEY, F.col("new_check"), "latest_new_check", inclusive=True)
+    decided = (
+        decided.withColumn("check_id", F.coalesce(F.col("latest_new_check"), F.col("last_check")))
         .withColumn("p2p_id", F.when(F.col("accepted"), F.col("p2p_base") + F.col("seq")))
         .withColumn(
             "reason",
@@ -203,7 +206,7 @@ def _decide_reviews(t: Tables, commands: DataFrame, as_of: dt.date, bases: Table
         )
         .withColumn("check_date", F.lit(as_of))
     )
-    refused = rows.where(F.col("pre_reason").isNotNull()).select(
+    refused = materialize(rows.where(F.col("pre_reason").isNotNull())).select(
         "seq", *KEY, "state", "time_us", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason")
     )
     cols = ["seq", *KEY, "state", "time_us", "accepted", "reason"]
@@ -229,7 +232,7 @@ def _review_outputs(t: Tables, decided: DataFrame) -> tuple[dict[str, DataFrame]
 
 def add_p2p(t: Tables, commands: DataFrame, as_of: dt.date, materialize: Materialize = checkpointed) -> BatchResult:
     """Open and close reviews; each accepted Start creates a check dated ``as_of`` and pays a point."""
-    decided = materialize(_decide_reviews(t, commands, as_of))
+    decided = materialize(_decide_reviews(t, commands, as_of, None, materialize))
     added, ledger = _review_outputs(t, decided)
     return BatchResult(decisions=decided.select("seq", "accepted", "reason"), added=added, ledger=ledger)
 
@@ -258,7 +261,12 @@ def _stored_targets(t: Tables, pairs: DataFrame, semantics: str) -> DataFrame:
 
 
 def _decide_tests(
-    t: Tables, commands: DataFrame, events: DataFrame | None, semantics: str, bases: Tables | None = None
+    t: Tables,
+    commands: DataFrame,
+    events: DataFrame | None,
+    semantics: str,
+    bases: Tables | None,
+    materialize: Materialize,
 ) -> DataFrame:
     """Every test command with ``accepted``, ``reason``, ``target`` and its new verter id.
 
@@ -273,11 +281,12 @@ def _decide_tests(
         both = cmds.withColumn("event_check", F.lit(None).cast("long")).unionByName(
             marks, allowMissingColumns=True
         )
-        before = Window.partitionBy("checked_peer", "task").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        both = both.withColumn("recent", F.last("event_check", ignorenulls=True).over(before))
-        cmds = both.where(F.col("event_check").isNull()).withColumn(
-            "target", F.coalesce(F.col("recent"), F.col("stored_target"))
-        ).drop("event_check", "recent")
+        both = last_value(both, ["checked_peer", "task"], F.col("event_check"), "recent", inclusive=False)
+        cmds = materialize(
+            both.where(F.col("event_check").isNull())
+            .withColumn("target", F.coalesce(F.col("recent"), F.col("stored_target")))
+            .drop("event_check", "recent")
+        )
     else:
         cmds = cmds.withColumn("target", F.col("stored_target"))
 
@@ -312,17 +321,20 @@ def _decide_tests(
         .when(F.col("target").isNull(), "no_target")
         .when(~passed, "review_not_passed")
     )
-    cmds = cmds.withColumn("pre_reason", pre)
+    cmds = materialize(cmds.withColumn("pre_reason", pre))
     valid = F.col("pre_reason").isNull()
     is_start = state == START
     is_result = state.isin(SUCCESS, FAILURE)
-    whole = Window.partitionBy("target")
-    first_start = F.min(F.when(valid & is_start, F.col("seq"))).over(whole)
-    cmds = cmds.withColumn("first_start", first_start)
+    first_starts = (
+        cmds.where(valid & is_start).groupBy("target").agg(F.min("seq").alias("first_start"))
+    )
+    cmds = cmds.join(first_starts, "target", "left")
     started = _is("stored_start") | F.coalesce(F.col("first_start") < F.col("seq"), F.lit(False))
-    cmds = cmds.withColumn("started", started).withColumn(
-        "first_result", F.min(F.when(valid & is_result & F.col("started"), F.col("seq"))).over(whole)
+    cmds = cmds.withColumn("started", started)
+    first_results = (
+        cmds.where(valid & is_result & F.col("started")).groupBy("target").agg(F.min("seq").alias("first_result"))
     )
+    cmds = cmds.join(first_results, "target", "left")
     accept_start = is_start & ~_is("stored_start") & (F.col("seq") == F.col("first_start"))
     accept_result = is_result & ~_is("stored_result") & (F.col("seq") == F.col("first_result"))
     reason = (
@@ -350,7 +362,7 @@ def add_verter(
     t: Tables, commands: DataFrame, semantics: str = CODE, materialize: Materialize = checkpointed
 ) -> BatchResult:
     """Attach test commands to their target check, one Start then one result per check."""
-    decided = materialize(_decide_tests(t, commands, None, semantics))
+    decided = materialize(_decide_tests(t, commands, None, semantics, None, materialize))
     return BatchResult(decisions=decided.select("seq", "accepted", "reason"), added={"verter": _test_rows(decided)})
 
 
@@ -370,7 +382,7 @@ def apply_check_commands(
     so ids do not depend on where batches begin.
     """
     kind = F.col("kind")
-    reviews = materialize(_decide_reviews(t, commands.where(kind == "p2p").drop("kind"), as_of, bases))
+    reviews = materialize(_decide_reviews(t, commands.where(kind == "p2p").drop("kind"), as_of, bases, materialize))
     events = reviews.where("accepted").select("seq", "checked_peer", "task", "check_id", "state")
     tests = materialize(
         _decide_tests(
@@ -379,6 +391,7 @@ def apply_check_commands(
             events,
             CODE,
             bases,
+            materialize,
         )
     )
     other = commands.where(kind.isNull() | ~kind.isin("p2p", "verter")).select(

@@ -11,10 +11,6 @@ H = 3600 * 1_000_000
 DAY = dt.date(2024, 1, 15)
 
 
-def lazy(df):
-    return df
-
-
 def make(spark, **rows) -> Tables:
     return Tables(**{n: spark.createDataFrame(rows.get(n, []), SCHEMAS[n]) for n in TABLE_NAMES})
 
@@ -34,7 +30,7 @@ def test_review_commands_on_one_key(spark):
         [(i + 1, "ann", "bob", "C1_a", s, H) for i, s in enumerate(states)],
         "seq long, checked_peer string, checking_peer string, task string, state string, time_us long",
     )
-    result = writes.add_p2p(t, cmds, DAY, materialize=lazy)
+    result = writes.add_p2p(t, cmds, DAY)
     assert accepted(result) == [2, 4, 6]
     assert result.added["checks"].count() == 2
     assert [tuple(r) for r in result.ledger.select("checking_peer", "checked_peer", "points_amount").collect()] == [
@@ -52,8 +48,8 @@ def test_newer_open_review_hides_an_older_success(spark):
         p2p=[(1, 1, "bob", "Start", H), (2, 1, "bob", "Success", 2 * H), (3, 2, "cid", "Start", 3 * H)],
     )
     cmds = spark.createDataFrame([(1, "ann", "C1_a", "Start", 4 * H)], "seq long, checked_peer string, task string, state string, time_us long")
-    assert accepted(writes.add_verter(t, cmds, materialize=lazy)) == []
-    spec = writes.add_verter(t, cmds, semantics=writes.SPEC, materialize=lazy)
+    assert accepted(writes.add_verter(t, cmds)) == []
+    spec = writes.add_verter(t, cmds, semantics=writes.SPEC)
     assert accepted(spec) == [1]
     assert [r.check_id for r in spec.added["verter"].collect()] == [1]
 
@@ -68,7 +64,7 @@ def test_mixed_batch_sees_earlier_reviews(spark):
          (9, "other", "ann", None, "C1_a", "Start", 5 * H)],
         COMMAND_SCHEMAS["check_commands"],
     )
-    result = writes.apply_check_commands(t, cmds, DAY, materialize=lazy)
+    result = writes.apply_check_commands(t, cmds, DAY)
     assert accepted(result) == [2, 4, 6, 7]
 
 
@@ -82,8 +78,8 @@ def test_xp_rules(spark):
         [(1, 1, 100), (2, 1, 101), (3, 1, -5), (4, 2, 50), (5, 3, 50), (6, 9, 10), (7, 1, None)],
         COMMAND_SCHEMAS["xp_requests"],
     )
-    assert accepted(writes.add_xp(t, req, materialize=lazy)) == [1, 3, 4]
-    assert accepted(writes.add_xp(t, req, semantics=writes.SPEC, materialize=lazy)) == [1, 3]
+    assert accepted(writes.add_xp(t, req)) == [1, 3, 4]
+    assert accepted(writes.add_xp(t, req, semantics=writes.SPEC)) == [1, 3]
 
 
 def test_lucky_runs_and_pattern_matches(spark):

@@ -74,7 +74,7 @@ def test_stream_xp_equals_batch(spark, root):
         folder, chunks,
     )
     t = load_tables(spark, root)
-    want = writes.add_xp(t, read_table(spark, root, "xp_requests"), materialize=lambda d: d)
+    want = writes.add_xp(t, read_table(spark, root, "xp_requests"))
     assert sorted(tuple(r) for r in streams.decisions(spark, out).collect()) == sorted(
         tuple(r) for r in want.decisions.collect()
     )
@@ -87,7 +87,7 @@ def test_stream_commands_equals_batch(spark, root):
     run_twice(
         spark, lambda: streams.stream_commands(spark, folder, t, AS_OF, out, ONE_FILE_PER_BATCH), folder, chunks
     )
-    batch = writes.apply_check_commands(t, read_table(spark, root, "check_commands"), AS_OF, materialize=lambda d: d)
+    batch = writes.apply_check_commands(t, read_table(spark, root, "check_commands"), AS_OF)
     assert sorted(tuple(r) for r in streams.decisions(spark, out).collect()) == sorted(
         tuple(r) for r in batch.decisions.collect()
     )

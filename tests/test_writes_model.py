@@ -18,10 +18,6 @@ AS_OF = dt.date(2024, 9, 1)
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
-def lazy(df):
-    return df
-
-
 def python_tables(root):
     names = list(SCHEMAS) + list(COMMAND_SCHEMAS)
     return {n: pq.read_table(os.path.join(root, f"{n}.parquet")).to_pylist() for n in names}
@@ -40,7 +36,7 @@ def stored(request, spark):
 def test_add_p2p_matches_model(spark, stored):
     t, py, root = stored
     cmds = spark.read.parquet(os.path.join(root, "check_commands.parquet"))
-    result = writes.add_p2p(t, cmds.where(F.col("kind") == "p2p").drop("kind"), AS_OF, materialize=lazy)
+    result = writes.add_p2p(t, cmds.where(F.col("kind") == "p2p").drop("kind"), AS_OF)
     school = School(py, AS_OF)
     want = run_commands(school, [c for c in py["check_commands"] if c["kind"] == "p2p"], kinds=("p2p",))
     assert decisions(result) == want
@@ -57,7 +53,7 @@ def test_add_verter_matches_model(spark, stored, semantics):
     t, py, root = stored
     cmds = spark.read.parquet(os.path.join(root, "check_commands.parquet"))
     verter_cmds = cmds.where(F.col("kind") == "verter").select("seq", "checked_peer", "task", "state", "time_us")
-    result = writes.add_verter(t, verter_cmds, semantics=semantics, materialize=lazy)
+    result = writes.add_verter(t, verter_cmds, semantics=semantics)
     school = School(py, AS_OF)
     want = run_commands(
         school, [c for c in py["check_commands"] if c["kind"] == "verter"], kinds=("verter",),
@@ -72,7 +68,7 @@ def test_add_verter_matches_model(spark, stored, semantics):
 def test_apply_check_commands_matches_model(spark, stored):
     t, py, root = stored
     cmds = spark.read.parquet(os.path.join(root, "check_commands.parquet"))
-    result = writes.apply_check_commands(t, cmds, AS_OF, materialize=lazy)
+    result = writes.apply_check_commands(t, cmds, AS_OF)
     school = School(py, AS_OF)
     want = run_commands(school, py["check_commands"])
     assert decisions(result) == want
@@ -85,7 +81,7 @@ def test_apply_check_commands_matches_model(spark, stored):
 def test_add_xp_matches_model(spark, stored, semantics):
     t, py, root = stored
     requests = spark.read.parquet(os.path.join(root, "xp_requests.parquet"))
-    result = writes.add_xp(t, requests, semantics=semantics, materialize=lazy)
+    result = writes.add_xp(t, requests, semantics=semantics)
     school = School(py, AS_OF)
     want = {r["seq"]: school.award(r, spec=semantics == writes.SPEC) for r in py["xp_requests"]}
     assert decisions(result) == want
@@ -126,3 +122,12 @@ def test_transfer_points_matches_model(spark, stored):
         (a, b, n) for (a, b), n in pays.items() if (a, b) not in stored_pairs
     )
     assert len(ledger) == len(py["transferred_points"]) + len(fresh)
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_write_rules_with_narrow_seq_buckets(spark, stored, width, monkeypatch):
+    """Running values that cross many seq buckets give the same decisions."""
+    from peerflow.operators import sequences
+
+    monkeypatch.setattr(sequences, "BUCKET_WIDTH", width)
+    test_apply_check_commands_matches_model(spark, stored)

@@ -157,6 +157,19 @@ def _state_before(log: BatchLog, stored: Tables, batch_id: int) -> Tables:
     return stored.with_tables(**frames)
 
 
+class OutOfOrderCommands(ValueError):
+    """A micro-batch holds commands at or below a sequence number already applied."""
+
+
+def _require_rising_seq(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Commands must arrive in rising ``seq`` across batches; refuse a batch that goes back."""
+    done = log.read(DECISIONS, DECISION_SCHEMA, before=batch_id).agg(F.max("seq").alias("m"))
+    low = batch.agg(F.min("seq").alias("low"))
+    clash = low.crossJoin(done).where(F.col("low") <= F.col("m")).take(1)
+    if clash:
+        raise OutOfOrderCommands(f"batch {batch_id} starts at seq {clash[0].low}, already applied up to {clash[0].m}")
+
+
 def stream_commands(
     spark: SparkSession,
     source: str,
@@ -172,6 +185,7 @@ def stream_commands(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
+        _require_rising_seq(log, batch, batch_id)
         attempt = log.new_attempt()
         t = _state_before(log, stored, batch_id)
         result = writes.apply_check_commands(t, batch, as_of, bases=stored)

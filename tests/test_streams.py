@@ -32,8 +32,11 @@ def split_into_files(root, name, parts, by_seq=False):
 
 
 def write_chunks(folder, chunks, start, stop):
+    """Write chunks with rising modification times: the file source takes files in that order."""
     for k in range(start, stop):
-        pq.write_table(chunks[k], os.path.join(folder, f"part-{k:03d}.parquet"))
+        path = os.path.join(folder, f"part-{k:03d}.parquet")
+        pq.write_table(chunks[k], path)
+        os.utime(path, (1_700_000_000 + 10 * k, 1_700_000_000 + 10 * k))
 
 
 def run_twice(spark, start_query, folder, chunks):
@@ -107,3 +110,13 @@ def test_replayed_batch_is_not_applied_twice(spark, root):
     first = sorted(streams.decisions(spark, out).collect())
     streams.stream_xp(spark, folder, lambda: load_tables(spark, root), out).awaitTermination()
     assert sorted(streams.decisions(spark, out).collect()) == first
+
+
+def test_commands_out_of_seq_order_are_refused(spark, root):
+    t = load_tables(spark, root)
+    folder, chunks = split_into_files(root, "check_commands", 2, by_seq=True)
+    write_chunks(folder, chunks[::-1], 0, 2)
+    out = out_dir()
+    query = streams.stream_commands(spark, folder, t, AS_OF, out, ONE_FILE_PER_BATCH)
+    with pytest.raises(Exception):
+        query.awaitTermination()

@@ -106,7 +106,7 @@ def top_task_per_day(t: Tables) -> DataFrame:
     runs on a tiny frame whatever the number of checks.
     """
     counts = (
-        unique_rows(t.checks).where(F.col("date").isNotNull()).groupBy("date", "task").agg(F.count("*").alias("n"))
+        unique_rows(t.checks.where(F.col("date").isNotNull())).groupBy("date", "task").agg(F.count("*").alias("n"))
     )
     best = counts.groupBy("date").agg(F.max("n").alias("n"))
     return counts.join(best, ["date", "n"]).select(F.col("date").alias("day"), "task")
@@ -253,8 +253,8 @@ def lucky_days(t: Tables, n: int) -> DataFrame:
     occurring inside another counts once per match.
     """
     reviewed = t.p2p.select(F.col("check_id").alias("id")).distinct()
-    checks = unique_rows(t.checks).where(F.col("date").isNotNull()).join(reviewed, "id", "left_semi")
-    awards = unique_rows(t.xp).where(F.col("xp_amount").isNotNull())
+    checks = unique_rows(t.checks.where(F.col("date").isNotNull())).join(reviewed, "id", "left_semi")
+    awards = unique_rows(t.xp.where(F.col("xp_amount").isNotNull()))
     facts = awards.join(checks, awards["check_id"] == checks["id"]).select("date", "task", "xp_amount")
     matches = _task_matches(t, checks.select("task").distinct())
     qualifying = facts.join(matches, "task").where(
@@ -278,21 +278,21 @@ def top_xp_peer(t: Tables) -> DataFrame:
 
 def early_arrivers(t: Tables, before_us: int, n: int) -> DataFrame:
     """Peers with at least ``n`` entries strictly before ``before_us`` over all dates."""
-    visits = unique_rows(t.time_tracking).where((F.col("state") == ENTERED) & (F.col("time_us") < before_us))
+    visits = unique_rows(t.time_tracking.where((F.col("state") == ENTERED) & (F.col("time_us") < before_us)))
     return visits.groupBy("peer").agg(F.count("*").alias("n")).where(F.col("n") >= n).select("peer")
 
 
 def frequent_leavers(t: Tables, m: int, n: int, as_of: dt.date) -> DataFrame:
     """Peers with at least ``m`` exits from ``as_of`` minus ``n`` days to ``as_of``."""
     first = as_of - dt.timedelta(days=n)
-    visits = unique_rows(t.time_tracking).where(
-        (F.col("state") == LEFT) & F.col("date").between(F.lit(first), F.lit(as_of))
+    visits = unique_rows(
+        t.time_tracking.where((F.col("state") == LEFT) & F.col("date").between(F.lit(first), F.lit(as_of)))
     )
     return visits.groupBy("peer").agg(F.count("*").alias("n")).where(F.col("n") >= m).select("peer")
 
 
 def _entries_of_known_peers(t: Tables) -> DataFrame:
-    entries = unique_rows(t.time_tracking).where(F.col("state") == ENTERED).select("peer", "date", "time_us")
+    entries = unique_rows(t.time_tracking.where(F.col("state") == ENTERED)).select("peer", "date", "time_us")
     peers = t.peers.where(F.col("birthday").isNotNull()).select(F.col("nickname").alias("peer"), "birthday")
     return entries.join(peers, "peer")
 

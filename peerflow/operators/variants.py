@@ -31,7 +31,7 @@ def awarded_tasks_spec(t: Tables) -> DataFrame:
 
 def stayed_on_campus_spec(t: Tables, day: dt.date) -> DataFrame:
     """Peers who entered on ``day`` and left at most once; the last exit is not leaving."""
-    rows = unique_rows(t.time_tracking).where(F.col("date") == F.lit(day))
+    rows = unique_rows(t.time_tracking.where(F.col("date") == F.lit(day)))
     return (
         rows.groupBy("peer")
         .agg(F.count_if(F.col("state") == ENTERED).alias("entries"), F.count_if(F.col("state") == LEFT).alias("exits"))
@@ -135,8 +135,8 @@ def lucky_days_spec(t: Tables, n: int) -> DataFrame:
 def frequent_leavers_spec(t: Tables, m: int, n: int, as_of: dt.date) -> DataFrame:
     """Peers with more than ``m`` exits in the window, each day's final exit not counted."""
     first = as_of - dt.timedelta(days=n)
-    exits = unique_rows(t.time_tracking).where(
-        (F.col("state") == LEFT) & F.col("date").between(F.lit(first), F.lit(as_of))
+    exits = unique_rows(
+        t.time_tracking.where((F.col("state") == LEFT) & F.col("date").between(F.lit(first), F.lit(as_of)))
     )
     per_day = exits.groupBy("peer", "date").agg((F.count("*") - 1).alias("extra"))
     return per_day.groupBy("peer").agg(F.sum("extra").alias("total")).where(F.col("total") > m).select("peer")

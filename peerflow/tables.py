@@ -63,6 +63,7 @@ def unique_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse rows that are copies of one row (they share their key).
 
     De-duplicating on the key alone shuffles by that key, so a later join on
-    it reuses the partitioning.
+    it reuses the partitioning.  Copies are whole-row equal, so callers filter
+    rows before collapsing them: the filter then reaches the Parquet scan.
     """
     return df.dropDuplicates([key])

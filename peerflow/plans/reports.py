@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerflow.operators import outcomes, reports, variants
+from peerflow.operators import attendance, outcomes, reports, variants
 from peerflow.plans import defaults as d
 from peerflow.tables import load_tables
 
@@ -119,3 +119,7 @@ def frequent_leavers_spec(spark: SparkSession, root: str, m: int = d.LEAVE_TIMES
 
 def early_entry_share_spec(spark: SparkSession, root: str) -> DataFrame:
     return variants.early_entry_share_spec(load_tables(spark, root))
+
+
+def campus_time(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.campus_time(load_tables(spark, root))

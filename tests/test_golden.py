@@ -126,3 +126,13 @@ def test_audits(school):
     for name in ("audit_task_tree", "audit_p2p_stages", "audit_open_reviews", "audit_verter_stages", "audit_ledger"):
         assert getattr(audits, name)(school).count() == 0, name
     assert quality.validate_all(school).count() == 0
+
+
+def test_campus_time(school):
+    from peerflow.operators.attendance import campus_time
+
+    got = {(r.peer, r.date.day): (r.visits, r.seconds, r.open_visits, r.stray_exits) for r in campus_time(school).collect()}
+    assert got == {
+        ("p1", 29): (1, 60, 0, 0), ("p2", 29): (1, 720, 0, 0), ("p3", 29): (1, 3600, 0, 0),
+        ("p5", 29): (0, 0, 1, 0), ("p2", 30): (2, 120, 1, 0),
+    }

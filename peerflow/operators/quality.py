@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.schema import KEYS, LENGTH_LIMITS, NULLABLE, REFERENCES, SCHEMAS, STATES, TABLE_NAMES
@@ -33,29 +33,71 @@ def _union(frames: list[DataFrame], t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, frames) if frames else _empty(t)
 
 
-def _row_rules(t: Tables, table: str) -> DataFrame:
-    """Violations decidable from one row alone (NULLs, states, lengths), in one pass over ``table``.
+def _finding(rule: str, column: str, when: Column, parent: str | None = None, ref: Column | None = None) -> Column:
+    return F.when(
+        when,
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent).cast("string").alias("parent"),
+            (ref.cast("string") if ref is not None else F.lit(None).cast("string")).alias("ref"),
+        ),
+    )
+
 
-    Each row yields an array of ``(rule, column)`` findings that is exploded,
-    so the table is scanned once whatever the number of rules.
+def _findings(t: Tables, table: str, row_rules: bool = True, references: bool = True) -> DataFrame:
+    """One pass over ``table``: its row-level violations and every non-NULL reference it holds.
+
+    Row-level findings (NULLs, states, lengths) are violations by themselves;
+    a reference finding names its parent table and value and is a violation
+    only if that parent has no such key.  Each row yields an array of
+    findings that is exploded, so the table is scanned once.
     """
-    findings = []
-    for f in SCHEMAS[table].fields:
-        if f.name not in NULLABLE.get(table, ()):
-            findings.append(F.when(F.col(f.name).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(f.name).alias("column_name"))))
-    if table in ("p2p", "verter"):
-        bad = F.col("state").isNotNull() & ~F.col("state").isin(*STATES)
-        findings.append(F.when(bad, F.struct(F.lit("status").alias("rule"), F.lit("state").alias("column_name"))))
-    if table == "time_tracking":
-        bad = F.col("state").isNotNull() & ~F.col("state").isin(1, 2)
-        findings.append(F.when(bad, F.struct(F.lit("visit_state").alias("rule"), F.lit("state").alias("column_name"))))
-    for tbl, column, limit in LENGTH_LIMITS:
-        if tbl == table:
-            findings.append(
-                F.when(F.length(column) > limit, F.struct(F.lit("length").alias("rule"), F.lit(column).alias("column_name")))
-            )
-    found = t.get(table).select(_key_text(table), F.explode(F.array_compact(F.array(*findings))).alias("v"))
-    return found.select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "key")
+    found = []
+    if row_rules:
+        for f in SCHEMAS[table].fields:
+            if f.name not in NULLABLE.get(table, ()):
+                found.append(_finding("not_null", f.name, F.col(f.name).isNull()))
+        if table in ("p2p", "verter"):
+            found.append(_finding("status", "state", F.col("state").isNotNull() & ~F.col("state").isin(*STATES)))
+        if table == "time_tracking":
+            found.append(_finding("visit_state", "state", F.col("state").isNotNull() & ~F.col("state").isin(1, 2)))
+        for tbl, column, limit in LENGTH_LIMITS:
+            if tbl == table:
+                found.append(_finding("length", column, F.length(column) > limit))
+    if references:
+        for child, column, parent, _ in REFERENCES:
+            if child == table:
+                found.append(_finding("foreign_key", column, F.col(column).isNotNull(), parent, F.col(column)))
+    if not found:
+        return _empty(t).select("table_name", "rule", "column_name", "key", F.lit(None).cast("string").alias("parent"),
+                                F.lit(None).cast("string").alias("ref"))
+    rows = t.get(table).select(_key_text(table), F.explode(F.array_compact(F.array(*found))).alias("v"))
+    return rows.select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "key", "v.parent", "v.ref")
+
+
+def _parent_keys(t: Tables, parents: set[str]) -> DataFrame:
+    keys = [
+        t.get(parent).select(F.lit(parent).alias("parent"), F.col(KEYS[parent]).cast("string").alias("ref"))
+        for parent in sorted(parents)
+    ]
+    return reduce(DataFrame.unionByName, keys).where(F.col("ref").isNotNull()).distinct().withColumn("found", F.lit(True))
+
+
+def _checked(t: Tables, tables: tuple[str, ...], row_rules: bool, references: bool) -> DataFrame:
+    """Violations among the findings of ``tables``: references meet all parent keys in one join."""
+    findings = _union([_findings(t, table, row_rules, references) for table in tables], t)
+    parents = {parent for child, _, parent, _ in REFERENCES if child in tables} if references else set()
+    if parents:
+        findings = findings.join(_parent_keys(t, parents), ["parent", "ref"], "left").where(
+            F.col("parent").isNull() | F.col("found").isNull()
+        )
+    return findings.select("table_name", "rule", "column_name", "key")
+
+
+def _row_rules(t: Tables, table: str) -> DataFrame:
+    """Row-level violations of ``table`` in one pass."""
+    return _findings(t, table, references=False).select("table_name", "rule", "column_name", "key")
 
 
 def row_rule_violations(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -83,26 +125,10 @@ def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
 def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Rows whose non-NULL reference names no parent row.
 
-    References to one parent are unioned and meet that parent in a single
-    anti join, so each parent key set is shuffled once.
+    Each child table is scanned once for all its references, and all
+    references meet the union of parent keys in a single join.
     """
-    frames = []
-    by_parent: dict[tuple[str, str], list[DataFrame]] = {}
-    for table, column, parent, parent_key in REFERENCES:
-        if table not in tables:
-            continue
-        refs = t.get(table).where(F.col(column).isNotNull()).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            _key_text(table),
-            F.col(column).alias("ref"),
-        )
-        by_parent.setdefault((parent, parent_key), []).append(refs)
-    for (parent, parent_key), refs in by_parent.items():
-        keys = t.get(parent).select(F.col(parent_key).alias("ref")).where(F.col("ref").isNotNull()).distinct()
-        missing = _union(refs, t).join(keys, "ref", "left_anti")
-        frames.append(missing.select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "key"))
-    return _union(frames, t).distinct()
+    return _checked(t, tables, row_rules=False, references=True).distinct()
 
 
 def validate_status(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -124,14 +150,11 @@ def validate_lengths(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFr
 def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """All constraint violations of the tables in one report.
 
-    Row-level rules share one scan per table; key uniqueness is one
-    aggregation per table; references to one parent share one anti join.
+    Row-level rules and references share one scan per table, references meet
+    all parent keys in one join, and key uniqueness is one aggregation per
+    table.
     """
-    parts = [
-        _union([_row_rules(t, table) for table in tables], t),
-        validate_primary_keys(t, tables),
-        validate_foreign_keys(t, tables),
-    ]
+    parts = [_checked(t, tables, row_rules=True, references=True), validate_primary_keys(t, tables)]
     return _union(parts, t).distinct()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerflow.functions import in_block, month_name, percent_floor
@@ -139,10 +139,14 @@ def _vote_counts(friends: DataFrame, recommendations: DataFrame) -> DataFrame:
 
 
 def _top_votes(votes: DataFrame) -> DataFrame:
-    best = votes.groupBy("peer").agg(F.max("votes").alias("votes"))
-    return (
-        votes.join(best, ["peer", "votes"]).select("peer", "recommended_peer").orderBy("peer", "recommended_peer")
-    )
+    """Candidates with the peer's highest vote count, ties kept.
+
+    ``rank() == 1`` is planned with a partial group limit before the shuffle:
+    each task forwards only its local top ties per peer, and the votes are
+    computed once.
+    """
+    ranked = votes.withColumn("r", F.rank().over(Window.partitionBy("peer").orderBy(F.desc("votes"))))
+    return ranked.where(F.col("r") == 1).select("peer", "recommended_peer").orderBy("peer", "recommended_peer")
 
 
 def recommended_reviewer(t: Tables) -> DataFrame:

@@ -25,7 +25,7 @@ class BatchLog:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
         reader = self.spark.read.option("basePath", f"{self.folder}/{name}")
         try:
             return reader.parquet(f"{self.folder}/{name}")

@@ -77,6 +77,12 @@ def percent_2dp(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(5,2)"))
 
 
+def ratio_2dp(part: Column, whole: Column) -> Column:
+    """``part / whole`` rounded half up to 2 decimals, as decimal(18,2); NULL when ``whole`` is 0."""
+    hundredths = int_div(part.cast("long") * 200 + whole.cast("long"), whole.cast("long") * 2)
+    return F.when(whole != 0, (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)"))
+
+
 def month_name(month: Column, pad: bool) -> Column:
     """English month name of a month number; blank-padded to 9 characters if ``pad``."""
     name = F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMMM")

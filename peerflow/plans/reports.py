@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerflow.operators import attendance, outcomes, reports, variants
+from peerflow.operators import attendance, outcomes, progress, reports, variants
 from peerflow.plans import defaults as d
 from peerflow.tables import load_tables
 
@@ -123,3 +123,7 @@ def early_entry_share_spec(spark: SparkSession, root: str) -> DataFrame:
 
 def campus_time(spark: SparkSession, root: str) -> DataFrame:
     return attendance.campus_time(load_tables(spark, root))
+
+
+def task_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    return progress.task_pass_rate(load_tables(spark, root))

@@ -136,3 +136,13 @@ def test_campus_time(school):
         ("p1", 29): (1, 60, 0, 0), ("p2", 29): (1, 720, 0, 0), ("p3", 29): (1, 3600, 0, 0),
         ("p5", 29): (0, 0, 1, 0), ("p2", 30): (2, 120, 1, 0),
     }
+
+
+def test_task_pass_rate(school):
+    from peerflow.operators.progress import task_pass_rate
+
+    got = {r.task: tuple(r)[1:] for r in task_pass_rate(school).collect()}
+    assert got[TITLES["C1"]] == (6, 5, 1, 0, 5, Decimal("1.20"))
+    assert got[TITLES["C2"]] == (6, 5, 1, 0, 5, Decimal("1.20"))
+    assert got[TITLES["CPP2"]] == (2, 1, 1, 0, 1, Decimal("2.00"))
+    assert got[TITLES["DO1"]] == (1, 1, 0, 0, 1, Decimal("1.00"))

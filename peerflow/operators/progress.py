@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerflow.functions import percent_2dp
 from peerflow.functions.columns import ratio_2dp
 from peerflow.operators.outcomes import check_outcomes
-from peerflow.tables import Tables
+from peerflow.schema import START
+from peerflow.tables import Tables, unique_rows
 
 
 def task_pass_rate(t: Tables) -> DataFrame:
@@ -38,3 +40,22 @@ def task_pass_rate(t: Tables) -> DataFrame:
         F.coalesce("peers_passed", F.lit(0).cast("long")).alias("peers_passed"),
         ratio_2dp(F.col("tries"), F.col("peers_passed")).alias("avg_attempts_to_pass"),
     )
+
+
+def reviewer_load(t: Tables) -> DataFrame:
+    """Per reviewer and week (Monday of the check's date): reviews started and the
+    reviewer's percent of all reviews started that week, rounded half up to 2 decimals.
+
+    Review Starts (copies once) of checks with a date are counted with
+    partial aggregation, so a hot reviewer never reaches one task whole; the
+    weekly totals are a second small aggregate joined back.
+    """
+    starts = t.p2p.where(F.col("state") == START).dropDuplicates(["id"])
+    dated = unique_rows(t.checks.where(F.col("date").isNotNull())).select(
+        F.col("id").alias("check_id"), F.date_trunc("week", F.col("date")).cast("date").alias("week")
+    )
+    load = starts.join(dated, "check_id").groupBy("checking_peer", "week").agg(F.count("*").alias("reviews"))
+    totals = load.groupBy("week").agg(F.sum("reviews").alias("week_reviews"))
+    return load.join(totals, "week").select(
+        "checking_peer", "week", "reviews", percent_2dp(F.col("reviews"), F.col("week_reviews")).alias("share_pct")
+    )

@@ -127,3 +127,7 @@ def campus_time(spark: SparkSession, root: str) -> DataFrame:
 
 def task_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     return progress.task_pass_rate(load_tables(spark, root))
+
+
+def reviewer_load(spark: SparkSession, root: str) -> DataFrame:
+    return progress.reviewer_load(load_tables(spark, root))

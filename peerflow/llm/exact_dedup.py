@@ -3,9 +3,8 @@
 Every partition sorts the 48-bit fingerprints of its texts, codes the gaps
 between them with a Golomb-Rice code and sends each range of the fingerprint
 space to its owner.  An owner answers with a bitmap per message that marks
-the fingerprints seen more than once.  Only documents marked in this way are
-exchanged again, with the SHA-256 digest and the length of their bytes, which
-settle whether two texts are the same.  Texts themselves never move.
+the fingerprints seen more than once.  Only the texts marked in this way are
+shuffled, and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerflow.llm.shared import checkpointed, partitions
+from peerflow.llm.shared import checkpointed, filtered_by, partitions
 
 FINGERPRINT_BITS = 48
 MESSAGE = "sender int, owner int, n int, bits int, quotients binary, remainders binary"
@@ -117,20 +116,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty table gives an empty result; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    digests = checkpointed(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.shiftrightunsigned(F.xxhash64(text), 64 - FINGERPRINT_BITS).alias("fp"),
-            F.unhex(F.sha2(text, 256)).alias("sha"),
-            F.octet_length(text).alias("size"),
-        )
-    )
-    suspects = digests.join(suspect_fingerprints(digests.select("fp")), "fp", "leftsemi")
-    groups = (
-        suspects.groupBy("sha", "size").agg(F.max("id").alias("keep_id"), F.count("*").alias("n")).where("n > 1")
-    )
+    fingerprint = F.shiftrightunsigned(F.xxhash64("text"), 64 - FINGERPRINT_BITS)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("fp", fingerprint)
+    digests = checkpointed(texts.select("id", "fp", F.unhex(F.sha2("text", 256)).alias("sha")))
+    suspects = filtered_by(texts, checkpointed(suspect_fingerprints(digests.select("fp"))), "fp", "leftsemi")
+    same = suspects.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("n")).where("n > 1")
+    groups = same.select(F.unhex(F.sha2("text", 256)).alias("sha"), "keep_id", "n")
     alone = F.col("n").isNull()
-    return digests.join(groups, ["sha", "size"], "left").select(
+    return digests.join(groups, "sha", "left").select(
         F.col("id").alias(id_col),
         F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
@@ -149,8 +142,8 @@ def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marks = checkpointed(marks)
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_sha"))
     repeats = marks.where("kept").groupBy("_id", "_sha").count().where("count > 1").drop("count")
+    leave = checkpointed(marks.where("not kept").drop("kept").union(repeats))
+    rest = filtered_by(docs, leave, same, "leftanti")
     if repeats.isEmpty():
-        return docs.join(marks.where("not kept"), same, "leftanti")
-    leave = marks.where("not kept").drop("kept").union(repeats)
-    once = docs.join(repeats, same, "leftsemi").dropDuplicates([id_col, text_col])
-    return docs.join(leave, same, "leftanti").unionByName(once)
+        return rest
+    return rest.unionByName(filtered_by(docs, repeats, same, "leftsemi").dropDuplicates([id_col, text_col]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import exact_dedup, sharding
+from peerflow.llm import exact_dedup, near_dedup, sharding
 from peerflow.llm.shared import read_table
 
 
@@ -21,3 +21,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stands for it."""
     return exact_dedup.exact_copies(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies and its number of direct links."""
+    return near_dedup.near_copies(read_table(spark, folder, "documents"))

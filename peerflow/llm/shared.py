@@ -7,13 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerflow.session import checkpointed
 
-__all__ = ["checkpointed", "read_table", "partitions", "text_slices", "whole_groups"]
+__all__ = ["checkpointed", "filtered_by", "read_table", "partitions", "text_slices", "whole_groups"]
 
 SLICE_BYTES = 4 << 20
+BROADCAST_ROWS = 1 << 20  # of a few short columns: some tens of MB
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +26,16 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def filtered_by(rows: DataFrame, keys: DataFrame, on: str | Column, how: str) -> DataFrame:
+    """Semi or anti join of rows with long texts and stored keys.
+
+    Up to ``BROADCAST_ROWS`` keys go to the texts; beyond that, both sides are
+    shuffled.
+    """
+    few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(keys) if few else keys, on, how)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a slice come to ``limit`` bytes or are a single row.
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerflow.llm import exact_dedup, near_dedup, sharding
+from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
+from peerflow.llm.word_ids import default_tokenizer
+from peerflow.plans.io import run_folder
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +29,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies and its number of direct links."""
     return near_dedup.near_copies(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read back where each one lies, with a checksum of its ids."""
+    path = f"{run_folder(spark, 'tokens')}/ids"
+    token_files_.write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer(), end_id=2)
+    return token_files_.read_token_files(spark, path)

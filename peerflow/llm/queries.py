@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import exact_dedup, near_dedup, sharding
+from peerflow.llm import exact_dedup, near_dedup, packing, sharding
 from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
@@ -36,3 +36,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'tokens')}/ids"
     token_files_.write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer(), end_id=2)
     return token_files_.read_token_files(spark, path)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.packed_documents(read_table(spark, folder, "documents"), default_tokenizer())

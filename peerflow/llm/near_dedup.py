@@ -78,7 +78,8 @@ def joined_to_leaders(members: DataFrame, core: float, reach: float) -> DataFram
 
     The first member leads.  All within distance ``reach`` are linked to it; those within
     ``core`` need no further comparison, since whatever is near them is within reach of
-    the leader too.  The first of the others leads next.  A row with ``b`` null names a leader.
+    the leader too.  The first of the others leads next.  A document gets one link, to the
+    smallest one it is joined with.  A row with ``b`` null names a leader of bucket ``key``.
     """
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +97,14 @@ def joined_to_leaders(members: DataFrame, core: float, reach: float) -> DataFram
                 near = far <= reach
                 found.append((open_[near], leader[near]))
                 open_ = open_[far > core]
-            a, b, led = np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found]), np.concatenate(leaders)
+            own, number = np.unique(ids, return_inverse=True)
+            a, b = (number[np.concatenate([x[side] for x in found])] for side in (0, 1))
+            roots, led = own[local_roots(len(own), a, b)], np.concatenate(leaders)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([ids[a], ids[led]])),
-                    pa.concat_arrays([pa.array(ids[b]), pa.nulls(len(led), pa.int64())]),
-                    pa.array(np.concatenate([key[a], key[led]])),
+                    pa.array(np.concatenate([own, ids[led]])),
+                    pa.concat_arrays([pa.array(roots), pa.nulls(len(led), pa.int64())]),
+                    pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(key[led])]),
                 ],
                 ["a", "b", "key"],
             )

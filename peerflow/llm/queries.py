@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import exact_dedup, near_dedup, packing, sharding
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, sharding
 from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
@@ -41,3 +41,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.packed_documents(read_table(spark, folder, "documents"), default_tokenizer())
+
+
+def byte_bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with byte-level BPE and decoded again, as digests."""
+    return byte_bpe.round_trips(read_table(spark, folder, "documents"), byte_bpe.default_tokenizer())

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, sharding
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, sharding, toxicity
 from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
 from peerflow.plans.io import run_folder
 
 
+def remainder(folds: int) -> Column:
+    """The fold of a document, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of near-equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")))
@@ -46,3 +51,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as digests."""
     return byte_bpe.round_trips(read_table(spark, folder, "documents"), byte_bpe.default_tokenizer())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a fifth of all ids is held out from learning."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = remainder(5) == 0
+    lexicon = toxicity.fit_lexicon(toxicity.training_rows(docs, labels, ~held_out))
+    scores = toxicity.scored(docs, lexicon)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

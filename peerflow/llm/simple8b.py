@@ -21,16 +21,19 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     heads = np.arange(0, n, BLOCK)
     padded = np.append(ids.astype(np.uint64), np.zeros(COUNTS[0], dtype=np.uint64))
     narrow = np.minimum(padded[:n], 0xFFFFFFFF).astype(np.uint32)
-    too_wide = []  # for each selector and position, the next id that its width can't hold
-    for width in WIDTHS[:-1]:
-        wide = np.append(np.flatnonzero(narrow >= np.uint32(1 << width)), n + COUNTS[0]).astype(np.int32)
-        too_wide.append(np.repeat(wide, np.diff(np.minimum(wide, n - 1), prepend=-1)))
+    too_wide = {}  # for each useful selector and position, the next id that its width can't hold
+    for k in range(len(COUNTS) - 2, -1, -1):
+        wide = np.append(np.flatnonzero(narrow >= np.uint32(1 << WIDTHS[k])), n + COUNTS[0]).astype(np.int32)
+        runs = np.diff(wide, prepend=-1)
+        if runs.max() > COUNTS[k]:
+            runs[-1] = n - 1 - (wide[-2] if len(wide) > 1 else -1)
+            too_wide[k] = np.repeat(wide, runs)
     steps, selectors = [heads[:0]], [heads[:0]]
     place, end = heads, np.minimum(heads + BLOCK, n)
     while len(place):  # all blocks take their next word together
         selector = np.full(len(place), len(COUNTS) - 1)
-        for k in range(len(COUNTS) - 2, -1, -1):
-            selector[too_wide[k][place] >= np.minimum(place + COUNTS[k], end)] = k
+        for k, wide in too_wide.items():
+            selector[wide[place] >= np.minimum(place + COUNTS[k], end)] = k
         steps.append(place)
         selectors.append(selector)
         place = place + COUNTS[selector]

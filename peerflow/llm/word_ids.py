@@ -8,6 +8,10 @@ from string import punctuation
 
 from tokenizers import Tokenizer
 
+# Such tokenizers see the UTF-8 bytes of a letter as Latin-1 characters; bytes without a visible one follow from 256 on.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+LATIN = {c: "".join(chr(256 + HIDDEN.index(b)) if b in HIDDEN else chr(b) for b in chr(c).encode()) for c in range(0x80, 0x130)}
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -21,7 +25,7 @@ class WordEncoder:
     in a table of at most ``most_words``, which starts anew when it is full.
     """
 
-    def __init__(self, path: str, most_words: int = 1 << 19):
+    def __init__(self, path: str, most_words: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
@@ -30,25 +34,25 @@ class WordEncoder:
     def learn(self, words: set[str]) -> None:
         if len(self.known) + 2 * len(words) > self.most_words:
             self.known = {"": b""}
-        known, tokenize = self.known, self.tokenizer.model.tokenize
-        parts, others = [], set()
+        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
         for word in words:
             # A letter is never in one token with a mark after it: "word," is "word" and ",".
             stem = word.rstrip(punctuation)
-            if not stem.isalpha():
-                others.add(word)
+            if not stem.isalpha() or max(stem) >= "\u0130":
+                others.append(word)
                 continue
-            marks = word[len(stem) :]
-            if stem.isascii():  # the tokenizer's normalisation only makes such a stem small
-                stem = stem.lower()
-                if stem not in known:
-                    known[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
-            parts.append((word, stem, marks))
-            others.update((stem, marks))
-        others = [text for text in others if text not in known]
+            small = stem.lower()  # all that the tokenizer's normalisation does to such Latin letters
+            code = known.get(small)
+            if code is None:
+                code = known[small] = array("I", [token.id for token in tokenize(small.translate(LATIN))]).tobytes()
+            if len(stem) < len(word):
+                marks = word[len(stem) :]
+                if marks not in known:
+                    known[marks] = self.whole([marks])[0]
+                known[word] = code + known[marks]
+            else:
+                known[word] = code
         known.update(zip(others, self.whole(others), strict=True))
-        for word, stem, marks in parts:
-            known[word] = known[stem] + known[marks]
 
     def whole(self, texts: list[str]) -> list[bytes]:
         codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

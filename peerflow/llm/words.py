@@ -35,18 +35,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words_of(texts: pa.Array) -> Words:
-    """All words of all texts, in order; a null text has none."""
+def words_of(texts: pa.Array, fold: np.ndarray = FOLD, in_word: np.ndarray = IN_WORD) -> Words:
+    """All words of all texts, in order; a null text has none.
+
+    ``fold`` gives the byte that each byte counts as, ``in_word`` the bytes of words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0]) if len(texts) else 0
     data = np.zeros(size + 8, dtype=np.uint8)
     if size:
-        data[:size] = FOLD[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
-        capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)  # À to Þ in UTF-8
+        data[:size] = fold[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+        capital = (fold[ord("A")] == ord("a")) & (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)  # À to Þ in UTF-8
         data[1:][capital] += 32
     offsets = offsets - offsets[0] if len(texts) else np.zeros(1, dtype=np.int64)
-    inside = IN_WORD[data[:size]]
+    inside = in_word[data[:size]]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, quality, sharding, toxicity
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, toxicity
 from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
@@ -67,3 +67,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder(4) == 2
     scores = quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of 50 words or more that occurs more than once in the documents."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))

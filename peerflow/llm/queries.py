@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, toxicity
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, toxicity, vector_links
 from peerflow.llm import token_files as token_files_
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
@@ -72,3 +72,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every stretch of 50 words or more that occurs more than once in the documents."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near-identical ones of the same label."""
+    return vector_links.linked_vectors(read_table(spark, folder, "embeddings"))

@@ -201,7 +201,19 @@ def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col:
     return texts.mapInArrow(run, f"{id_col} {texts.schema['id'].dataType.simpleString()}, score double")
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def training_rows(docs: DataFrame, labels: DataFrame, train: Column | bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts of the labelled documents for which ``train``, a condition on the labels' id, holds."""
-    marked = labels.where(train).select(F.col(id_col).alias("id"), "toxic")
+    marked = labels.where(F.lit(train) if train is True else train).select(F.col(id_col).alias("id"), "toxic")
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marked, "id")
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more, all columns as they were."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(lexicon)
+        for batch in batches:
+            for part in text_slices(batch, text_col, 1 << 20):
+                yield part.filter(pa.array([s < threshold for s in scorer.score(part.column(text_col).to_pylist())], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -79,12 +79,13 @@ def days_with_run(flags: DataFrame, n: int) -> DataFrame:
         F.struct(F.col("island").alias("k"), F.when(b, F.col("suffix")).otherwise(F.col("total")).alias("v")),
         F.when(b, F.struct((F.col("island") - 1).alias("k"), F.col("prefix").alias("v"))),
     )
-    crossing = (
-        islands.select("date", F.explode(F.array_compact(parts)).alias("c"))
+    # The runs inside a slice travel with its parts: the slices then have one
+    # consumer, and the range boundaries are drawn once.
+    return (
+        islands.select("date", "inner", F.explode(F.array_compact(parts)).alias("c"))
         .groupBy("date", "c.k")
-        .agg(F.sum("c.v").alias("run"))
-        .groupBy("date")
-        .agg(F.max("run").alias("run"))
+        .agg(F.sum("c.v").alias("crossing"), F.max("inner").alias("inside"))
+        .where(F.greatest("crossing", "inside") >= n)
+        .select("date")
+        .distinct()
     )
-    inside = slices.groupBy("date").agg(F.max("inner").alias("run"))
-    return crossing.unionByName(inside).where(F.col("run") >= n).select("date").distinct()

@@ -45,7 +45,7 @@ def block_finishers_spec(t: Tables, block: str) -> DataFrame:
     titles = block_tasks(t, block)
     size = titles.agg(F.count("*").alias("size")).where(F.col("size") > 0)
     passed = check_outcomes(t).where("is_success").join(
-        F.broadcast(titles.withColumnRenamed("title", "task")), "task", "left_semi"
+        titles.withColumnRenamed("title", "task"), "task", "left_semi"
     )
     first_pass = passed.groupBy("peer", "task").agg(F.min("date").alias("first_date"))
     per_peer = first_pass.groupBy("peer").agg(F.count("*").alias("passed"), F.max("first_date").alias("date"))
@@ -119,8 +119,8 @@ def lucky_days_spec(t: Tables, n: int) -> DataFrame:
     outcomes = check_outcomes(t).where(
         F.col("date").isNotNull() & F.col("start_us").isNotNull() & (F.col("is_success") | F.col("is_failure"))
     )
-    best = unique_rows(t.xp).groupBy("check_id").agg(F.max("xp_amount").alias("best_xp"))
-    tasks = F.broadcast(t.tasks.select(F.col("title").alias("task"), "max_xp"))
+    best = t.xp.groupBy("check_id").agg(F.max("xp_amount").alias("best_xp"))
+    tasks = t.tasks.select(F.col("title").alias("task"), "max_xp")
     rows = outcomes.join(best, outcomes["id"] == best["check_id"], "left").join(tasks, "task", "left")
     lucky = (
         F.col("is_success")

@@ -16,14 +16,15 @@ from peerflow.streaming import streams
 from peerflow.tables import load_tables, read_table
 
 
-def _only(name: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"{name}.parquet"}
+def _source(root: str, name: str) -> str:
+    """The stored table, one file or a folder of part files; as a pattern, since a stream takes no single file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_transfer_points(spark: SparkSession, root: str) -> DataFrame:
     """The ledger kept current from the review log read as a stream."""
     out = run_folder(spark, "stream-ledger")
-    query = streams.stream_transfer_points(spark, root, read_table(spark, root, "checks"), out, _only("p2p"))
+    query = streams.stream_transfer_points(spark, _source(root, "p2p"), read_table(spark, root, "checks"), out)
     query.awaitTermination()
     return streams.current_ledger(spark, out)
 
@@ -31,7 +32,7 @@ def stream_transfer_points(spark: SparkSession, root: str) -> DataFrame:
 def stream_xp(spark: SparkSession, root: str) -> DataFrame:
     """Decisions on the XP requests read as a stream."""
     out = run_folder(spark, "stream-xp")
-    query = streams.stream_xp(spark, root, lambda: load_tables(spark, root), out, _only("xp_requests"))
+    query = streams.stream_xp(spark, _source(root, "xp_requests"), lambda: load_tables(spark, root), out)
     query.awaitTermination()
     return streams.decisions(spark, out).select("seq", "accepted")
 
@@ -39,6 +40,6 @@ def stream_xp(spark: SparkSession, root: str) -> DataFrame:
 def stream_commands(spark: SparkSession, root: str, as_of=d.COMMANDS_AS_OF) -> DataFrame:
     """Decisions on the review and test commands read as a stream."""
     out = run_folder(spark, "stream-commands")
-    query = streams.stream_commands(spark, root, load_tables(spark, root), as_of, out, _only("check_commands"))
+    query = streams.stream_commands(spark, _source(root, "check_commands"), load_tables(spark, root), as_of, out)
     query.awaitTermination()
     return streams.decisions(spark, out).select("seq", "accepted")

@@ -29,8 +29,10 @@ class BatchLog:
         reader = self.spark.read.option("basePath", f"{self.folder}/{name}")
         try:
             return reader.parquet(f"{self.folder}/{name}")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+                return None
+            raise
 
     def commits(self) -> DataFrame:
         """``(batch_id, attempt)`` of every committed batch."""
@@ -63,5 +65,5 @@ class BatchLog:
         )
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        committed = rows.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        committed = rows.join(self.commits(), ["batch_id", "attempt"], "left_semi")
         return committed.select(*schema.fieldNames(), "batch_id")

@@ -33,15 +33,18 @@ def text_schema(table: str) -> T.StructType:
     )
 
 
-def read_delimited_raw(spark: SparkSession, path: str, table: str, delimiter: str, multi_line: bool = True) -> DataFrame:
+def read_delimited_raw(spark: SparkSession, path: str, table: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
     """Rows as written, with time columns still text.
 
-    Malformed rows, dates or numbers fail the read.  ``multi_line`` allows
-    quoted line breaks; a file is then read by one task, so producers that
-    guarantee no line breaks can turn it off to split large files.
+    Malformed rows, dates or numbers fail the read.  A file with
+    line breaks inside quotes (``multi_line``) must be read by one task; others
+    are split.  Unless told, a first pass looks for lines that leave a quote open.
     """
     if len(delimiter) != 1:
         raise ValueError("the delimiter must be one character")
+    if multi_line is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     return spark.read.csv(
         path,
         schema=text_schema(table),
@@ -73,7 +76,7 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*[time_us_from_text(F.col(c)).alias(c) if c in times else F.col(c) for c in raw.columns])
 
 
-def read_delimited(spark: SparkSession, path: str, table: str, delimiter: str, multi_line: bool = True) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, table: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
     """Rows with the declared schema (no rules applied)."""
     return typed(read_delimited_raw(spark, path, table, delimiter, multi_line), table)
 

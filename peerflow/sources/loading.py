@@ -19,20 +19,24 @@ from peerflow.operators.ledger import apply_payments, paid_pairs
 from peerflow.operators.quality import validate_all
 from peerflow.operators.writes import CODE, xp_reasons
 from peerflow.schema import KEYS, TABLE_NAMES
+from peerflow.session import checkpointed, new_run_dir
 from peerflow.sources.delimited import bad_times, read_delimited_raw, typed, write_delimited
 from peerflow.tables import Tables
 
-# How many violations an exception message quotes; the full set stays a DataFrame.
+# How many violations an exception message quotes; the full set is stored.
 QUOTED_VIOLATIONS = 20
 
 
 class ImportRejected(Exception):
-    """The load broke a rule; nothing was appended."""
+    """The load broke a rule; nothing was appended.
 
-    def __init__(self, violations: DataFrame, sample: list):
-        self.violations = violations
+    ``path`` has the table of all violations, ``sample`` the first of them.
+    """
+
+    def __init__(self, path: str, sample: list):
+        self.path = path
         self.sample = sample
-        super().__init__(f"import rejected; first violations: {sample}")
+        super().__init__(f"import rejected; all violations are in {path}, the first: {sample}")
 
 
 def _file_name(folder: str, table: str) -> str:
@@ -40,9 +44,12 @@ def _file_name(folder: str, table: str) -> str:
 
 
 def _check(violations: DataFrame) -> None:
+    violations = checkpointed(violations)
     sample = violations.limit(QUOTED_VIOLATIONS).collect()
     if sample:
-        raise ImportRejected(violations, [tuple(r) for r in sample])
+        path = f"{new_run_dir(violations.sparkSession, 'rejected')}/violations"
+        violations.write.parquet(path)
+        raise ImportRejected(path, [tuple(r) for r in sample])
 
 
 def _time_violations(raw: DataFrame, table: str) -> DataFrame:
@@ -60,11 +67,11 @@ class Loaded:
     loaded: dict[str, DataFrame]
 
 
-def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delimiter: str, multi_line: bool = True) -> Loaded:
+def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delimiter: str, multi_line: bool | None = None) -> Loaded:
     """Append files ``{table: path}`` to the stored tables, validating all of them together."""
     loaded, merged, problems = {}, {}, []
     for table, path in files.items():
-        raw = read_delimited_raw(spark, path, table, delimiter, multi_line)
+        raw = checkpointed(read_delimited_raw(spark, path, table, delimiter, multi_line))  # parsed once
         problems.append(_time_violations(raw, table))
         loaded[table] = typed(raw, table)
         merged[table] = stored.get(table).unionByName(loaded[table])
@@ -76,14 +83,14 @@ def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delim
     return Loaded(tables=tables, loaded=loaded)
 
 
-def import_table(spark: SparkSession, stored: Tables, table: str, path: str, delimiter: str, multi_line: bool = True) -> DataFrame:
+def import_table(spark: SparkSession, stored: Tables, table: str, path: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
     """Stored rows plus every file row of ``table``; raises :class:`ImportRejected` on any violation."""
     return load_files(spark, stored, {table: path}, delimiter, multi_line).tables.get(table)
 
 
-def import_p2p_with_ledger(spark: SparkSession, stored: Tables, path: str, delimiter: str) -> tuple[DataFrame, DataFrame]:
+def import_p2p_with_ledger(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Load reviews; each loaded Start pays its reviewer a point. Returns (p2p, ledger)."""
-    done = load_files(spark, stored, {"p2p": path}, delimiter)
+    done = load_files(spark, stored, {"p2p": path}, delimiter, multi_line)
     ledger = apply_payments(done.tables.transferred_points, paid_pairs(done.loaded["p2p"], done.tables.checks))
     return done.tables.p2p, ledger
 
@@ -100,22 +107,22 @@ def _refuse_bad_awards(tables: Tables, awards: DataFrame, semantics: str = CODE)
     )
 
 
-def import_xp_checked(spark: SparkSession, stored: Tables, path: str, delimiter: str) -> DataFrame:
+def import_xp_checked(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
     """Load awards, refusing the whole file if any award breaks the XP rules."""
-    done = load_files(spark, stored, {"xp": path}, delimiter)
+    done = load_files(spark, stored, {"xp": path}, delimiter, multi_line)
     _refuse_bad_awards(stored, done.loaded["xp"])
     return done.tables.xp
 
 
 def import_all(
-    spark: SparkSession, stored: Tables, folder: str, delimiter: str, apply_rules: bool = False
+    spark: SparkSession, stored: Tables, folder: str, delimiter: str, apply_rules: bool = False, multi_line: bool | None = None
 ) -> Loaded:
     """Load the ten files ``<table>.csv`` of ``folder``, validated together, all or nothing.
 
     With ``apply_rules`` the loaded reviews pay the ledger and every loaded
     award must pass the XP rules.
     """
-    done = load_files(spark, stored, {t: _file_name(folder, t) for t in TABLE_NAMES}, delimiter)
+    done = load_files(spark, stored, {t: _file_name(folder, t) for t in TABLE_NAMES}, delimiter, multi_line)
     if not apply_rules:
         return done
     _refuse_bad_awards(done.tables, done.loaded["xp"])

@@ -90,7 +90,7 @@ def test_import_refuses_a_file_that_breaks_a_rule(spark):
     write_delimited(bad, path, "checks", ",")
     with pytest.raises(loading.ImportRejected) as caught:
         loading.import_table(spark, stored, "checks", path, ",")
-    rules = {(r.rule, r.column_name, r.key) for r in caught.value.violations.collect()}
+    rules = {(r.rule, r.column_name, r.key) for r in spark.read.parquet(caught.value.path).collect()}
     assert ("primary_key", "id", "1") in rules
     assert ("foreign_key", "peer", "2") in rules
     assert ("not_null", "date", "2") in rules

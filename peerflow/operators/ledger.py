@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.schema import START
+from peerflow.session import checkpointed
 from peerflow.tables import Tables, unique_rows
 
 
@@ -63,4 +64,4 @@ def apply_payments(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def transfer_points(t: Tables, reviews: DataFrame) -> DataFrame:
     """The whole ledger after a batch of new review rows; failed and open reviews pay too."""
-    return apply_payments(t.transferred_points, paid_pairs(reviews, t.checks))
+    return apply_payments(t.transferred_points, checkpointed(paid_pairs(reviews, t.checks)))

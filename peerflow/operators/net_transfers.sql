@@ -1,11 +1,7 @@
--- Net points per unordered pair, smaller name first.
-WITH pairs AS (
-    SELECT DISTINCT least(checking_peer, checked_peer) AS peer1, greatest(checking_peer, checked_peer) AS peer2
-    FROM transferred_points
-)
-SELECT p.peer1, p.peer2,
-       CAST(coalesce((SELECT sum(points_amount) FROM transferred_points t
-                      WHERE t.checking_peer = p.peer1 AND t.checked_peer = p.peer2), 0)
-          - coalesce((SELECT sum(points_amount) FROM transferred_points t
-                      WHERE t.checking_peer = p.peer2 AND t.checked_peer = p.peer1), 0) AS BIGINT) AS points_amount
-FROM pairs p
+-- Net points per unordered pair, smaller name first: points of the larger name count against the pair.
+SELECT least(checking_peer, checked_peer) AS peer1,
+       greatest(checking_peer, checked_peer) AS peer2,
+       CAST(sum(CASE sign(CAST(checking_peer > checked_peer AS INT) - CAST(checking_peer < checked_peer AS INT))
+                WHEN 1 THEN -points_amount WHEN -1 THEN points_amount ELSE 0 END) AS BIGINT) AS points_amount
+FROM transferred_points
+GROUP BY ALL

@@ -9,6 +9,7 @@ from peerflow.functions import percent_2dp
 from peerflow.functions.columns import ratio_2dp
 from peerflow.operators.outcomes import check_outcomes
 from peerflow.schema import START
+from peerflow.session import checkpointed
 from peerflow.tables import Tables, unique_rows
 
 
@@ -16,10 +17,11 @@ def task_pass_rate(t: Tables) -> DataFrame:
     """Per task: attempts, passes, failures, pending checks, peers who passed, and the average
     number of attempts a peer needed up to and including its first pass (checks in id order).
 
-    Two partial aggregations and one join on (peer, task); nothing collects
+    The outcomes are stored once, since three steps read them.  Two partial
+    aggregations and one join on (peer, task) follow; nothing collects
     a group's rows, so a hot peer or task stays spread over tasks.
     """
-    checks = check_outcomes(t).select("id", "peer", "task", "is_success", "is_failure")
+    checks = checkpointed(check_outcomes(t).select("id", "peer", "task", "is_success", "is_failure"))
     first_pass = checks.where("is_success").groupBy("peer", "task").agg(F.min("id").alias("first_pass"))
     per_peer = (
         checks.join(first_pass, ["peer", "task"])

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.schema import KEYS, LENGTH_LIMITS, NULLABLE, REFERENCES, SCHEMAS, STATES, TABLE_NAMES
+from peerflow.session import checkpointed
 from peerflow.tables import Tables
 
+BROADCAST_ROWS = 1 << 16  # values without a parent that are sent to every task; more are shuffled
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "key")
 
 
@@ -81,18 +83,26 @@ def _parent_keys(t: Tables, parents: set[str]) -> DataFrame:
         t.get(parent).select(F.lit(parent).alias("parent"), F.col(KEYS[parent]).cast("string").alias("ref"))
         for parent in sorted(parents)
     ]
-    return reduce(DataFrame.unionByName, keys).where(F.col("ref").isNotNull()).distinct().withColumn("found", F.lit(True))
+    return reduce(DataFrame.unionByName, keys).where(F.col("ref").isNotNull()).distinct()
 
 
-def _checked(t: Tables, tables: tuple[str, ...], row_rules: bool, references: bool) -> DataFrame:
-    """Violations among the findings of ``tables``: references meet all parent keys in one join."""
-    findings = _union([_findings(t, table, row_rules, references) for table in tables], t)
-    parents = {parent for child, _, parent, _ in REFERENCES if child in tables} if references else set()
-    if parents:
-        findings = findings.join(_parent_keys(t, parents), ["parent", "ref"], "left").where(
-            F.col("parent").isNull() | F.col("found").isNull()
-        )
-    return findings.select("table_name", "rule", "column_name", "key")
+def _broken_references(t: Tables, tables: tuple[str, ...]) -> DataFrame:
+    """References of ``tables`` that name no parent row.
+
+    Each reference is reduced to its distinct values before it meets the parent
+    keys, so a popular value is looked up once.  The few values without a parent
+    are stored and joined back to the rows that hold them.
+    """
+    children = {child for child, _, _, _ in REFERENCES}
+    held = _union([_findings(t, table, row_rules=False) for table in tables if table in children], t)
+    if "ref" not in held.columns:
+        return held
+    value = ["table_name", "column_name", "parent", "ref"]
+    parents = {parent for child, _, parent, _ in REFERENCES if child in tables}
+    missing = held.select(*value).distinct().join(_parent_keys(t, parents), ["parent", "ref"], "left_anti")
+    missing = checkpointed(missing)
+    few = missing.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return held.join(F.broadcast(missing) if few else missing, value, "left_semi").select(*VIOLATION_COLUMNS)
 
 
 def _row_rules(t: Tables, table: str) -> DataFrame:
@@ -125,10 +135,10 @@ def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
 def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Rows whose non-NULL reference names no parent row.
 
-    Each child table is scanned once for all its references, and all
-    references meet the union of parent keys in a single join.
+    All references meet the union of parent keys in a single join of distinct
+    values.
     """
-    return _checked(t, tables, row_rules=False, references=True).distinct()
+    return _broken_references(t, tables).distinct()
 
 
 def validate_status(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -150,11 +160,11 @@ def validate_lengths(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFr
 def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """All constraint violations of the tables in one report.
 
-    Row-level rules and references share one scan per table, references meet
-    all parent keys in one join, and key uniqueness is one aggregation per
+    Row-level rules take one scan per table, references meet all parent keys
+    in one join of distinct values, and key uniqueness is one aggregation per
     table.
     """
-    parts = [_checked(t, tables, row_rules=True, references=True), validate_primary_keys(t, tables)]
+    parts = [*(_row_rules(t, table) for table in tables), _broken_references(t, tables), validate_primary_keys(t, tables)]
     return _union(parts, t).distinct()
 
 

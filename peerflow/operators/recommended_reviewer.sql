@@ -1,11 +1,12 @@
--- Per peer2 of a friends row, the recommendation of peer1 with most votes.
-WITH votes AS (
-    SELECT f.peer2 AS peer, r.recommended_peer, count(*) AS n
-    FROM friends f
-    JOIN recommendations r ON r.peer = f.peer1
-    WHERE f.peer1 IN (SELECT nickname FROM peers) AND r.recommended_peer <> f.peer2
-    GROUP BY 1, 2
+-- The candidates ranked first by votes, where a friends row lends peer2 the recommendations of peer1.
+SELECT friend AS peer, candidate AS recommended_peer
+FROM (
+    SELECT friends.peer2 AS friend, recommended_peer AS candidate, rank() OVER (PARTITION BY friends.peer2 ORDER BY count(*) DESC) AS place
+    FROM recommendations
+    JOIN friends ON friends.peer1 = recommendations.peer
+    SEMI JOIN peers ON peers.nickname = friends.peer1
+    WHERE recommended_peer != friends.peer2
+    GROUP BY friends.peer2, recommended_peer
 )
-SELECT peer, recommended_peer FROM votes v
-WHERE n = (SELECT max(n) FROM votes w WHERE w.peer = v.peer)
-ORDER BY peer, recommended_peer
+WHERE place = 1
+ORDER BY ALL

@@ -17,6 +17,7 @@ from peerflow.functions import in_block, month_name, percent_floor
 from peerflow.functions.columns import NOON_US
 from peerflow.operators.outcomes import block_tasks, check_outcomes
 from peerflow.schema import ENTERED, LEFT
+from peerflow.session import checkpointed
 from peerflow.tables import Tables, unique_rows
 
 
@@ -215,26 +216,28 @@ def prerequisite_depth(t: Tables) -> DataFrame:
 
     Pointer jumping: every task holds an ancestor and its distance, and each
     round replaces the ancestor by the ancestor's ancestor, doubling the
-    distance covered; roots point to themselves at distance 0.  After
-    ceil(log2(n)) + 1 rounds every reachable task points at its root.  Tasks
-    in or below a cycle never reach a root, and a chain through a missing
-    title loses its rows at the failed join, so both are omitted.  The
-    catalogue has a fixed, small size, so each round broadcasts it.
+    distance covered.  Every round is stored, so plans stay short, and settles
+    at least one more task as long as any still leads to a root.  Tasks in or
+    below a cycle never do, and a chain through a missing title loses its rows
+    at the failed join, so both are omitted.
     """
-    tasks = t.tasks.select("title", "parent_task")
-    rounds = max(t.tasks.count(), 1).bit_length() + 1
-    hops = tasks.select(
+    hops = t.tasks.select(
         F.col("title").alias("task"),
-        F.coalesce("parent_task", "title").alias("anc"),
+        F.col("parent_task").alias("anc"),
         F.when(F.col("parent_task").isNull(), 0).otherwise(1).alias("dist"),
     )
-    for _ in range(rounds):
+    before = None
+    while True:
+        hops = checkpointed(hops)
+        climbing = hops.where(F.col("anc").isNotNull())
+        left = climbing.count()
+        if left in (0, before):
+            break
+        before = left
         up = hops.select(F.col("task").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"))
-        hops = hops.join(F.broadcast(up), "anc").select(
-            "task", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist")
-        )
-    roots = tasks.where(F.col("parent_task").isNull()).select(F.col("title").alias("anc"))
-    return hops.join(F.broadcast(roots), "anc", "left_semi").select("task", F.col("dist").cast("int").alias("prev_count"))
+        jumped = climbing.join(up, "anc").select("task", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist"))
+        hops = hops.where(F.col("anc").isNull()).unionByName(jumped)
+    return hops.where(F.col("anc").isNull()).select("task", F.col("dist").cast("int").alias("prev_count"))
 
 
 def _task_matches(t: Tables, check_tasks: DataFrame) -> DataFrame:
@@ -245,7 +248,7 @@ def _task_matches(t: Tables, check_tasks: DataFrame) -> DataFrame:
     fixed-size catalogue, so no fact row ever meets a nested loop.
     """
     pattern = F.concat(F.lit("%"), F.col("title"), F.lit("%"))
-    return check_tasks.join(F.broadcast(t.tasks.select("title", "max_xp")), F.like(F.col("task"), pattern)).select(
+    return check_tasks.join(t.tasks.select("title", "max_xp"), F.like(F.col("task"), pattern)).select(
         "task", "max_xp"
     )
 

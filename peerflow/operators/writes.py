@@ -91,7 +91,7 @@ def xp_reasons(t: Tables, awards: DataFrame, semantics: str = CODE) -> DataFrame
     tests = t.verter.join(wanted, "check_id", "left_semi").groupBy("check_id").agg(
         F.max_by("state", "id").alias("v_state"), F.lit(True).alias("has_verter")
     )
-    tasks = F.broadcast(t.tasks.select(F.col("title").alias("task"), "max_xp", F.lit(True).alias("known_task")))
+    tasks = t.tasks.select(F.col("title").alias("task"), "max_xp", F.lit(True).alias("known_task"))
     rows = (
         awards.join(checks.withColumn("known_check", F.lit(True)), "check_id", "left")
         .join(tasks, "task", "left")
@@ -145,7 +145,7 @@ def _known(commands: DataFrame, t: Tables) -> DataFrame:
             _flag(peers.select(F.col("nickname").alias("checked_peer")), "checked_known"), "checked_peer", "left"
         )
         .join(_flag(peers.select(F.col("nickname").alias("checking_peer")), "checking_known"), "checking_peer", "left")
-        .join(F.broadcast(_flag(t.tasks.select(F.col("title").alias("task")), "task_known")), "task", "left")
+        .join(_flag(t.tasks.select(F.col("title").alias("task")), "task_known"), "task", "left")
     )
 
 

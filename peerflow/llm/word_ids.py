@@ -22,7 +22,8 @@ class WordEncoder:
 
     No token of such a tokenizer reaches over white space, so the ids of a text
     are those of its words in a row.  Words are encoded by the library and kept
-    in a table of at most ``most_words``, which starts anew when it is full.
+    in a table of at most ``most_words``, beyond
+    those of a few hundred texts, which starts anew when it is full.
     """
 
     def __init__(self, path: str, most_words: int = 1 << 20):
@@ -32,8 +33,6 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) + 2 * len(words) > self.most_words:
-            self.known = {"": b""}
         known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
         for word in words:
             # A letter is never in one token with a mark after it: "word," is "word" and ",".
@@ -64,10 +63,10 @@ class WordEncoder:
         for start in range(0, len(texts), 256):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[start : start + 256]]
             words = set().union(*split)
-            if unknown := words.difference(self.known):
-                held = self.known
-                self.learn(unknown)
-                if self.known is not held:  # the table has started anew
-                    self.learn(words.difference(self.known))
+            unknown = words.difference(self.known)
+            if len(self.known) + 2 * len(unknown) > self.most_words:
+                self.known = {"": b""}
+                unknown = words - {""}
+            self.learn(unknown)
             codes += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return codes

@@ -35,11 +35,11 @@ class BatchLog:
             raise
 
     def commits(self) -> DataFrame:
-        """``(batch_id, attempt)`` of every committed batch."""
+        """``(batch_id, attempt, last_seq)`` of every committed batch."""
         found = self._read(COMMITS)
         if found is None:
-            return self.spark.createDataFrame([], "batch_id int, attempt string")
-        return found.select(F.col("batch_id").cast("int"), F.col("attempt").cast("string"))
+            return self.spark.createDataFrame([], "batch_id int, attempt string, last_seq long")
+        return found.select(F.col("batch_id").cast("int"), F.col("attempt").cast("string"), "last_seq")
 
     def is_committed(self, batch_id: int) -> bool:
         return bool(self.commits().where(F.col("batch_id") == batch_id).take(1))
@@ -50,8 +50,9 @@ class BatchLog:
     def write(self, name: str, batch_id: int, attempt: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.folder}/{name}/batch_id={batch_id}/attempt={attempt}")
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        marker = self.spark.createDataFrame([(True,)], "committed boolean")
+    def commit(self, batch_id: int, attempt: str, last_seq: int | None = None) -> None:
+        """Make an attempt's outputs visible; ``last_seq`` is the highest sequence number it has applied."""
+        marker = self.spark.createDataFrame([(last_seq,)], "last_seq long")
         self.write(COMMITS, batch_id, attempt, marker)
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:

@@ -161,13 +161,17 @@ class OutOfOrderCommands(ValueError):
     """A micro-batch holds commands at or below a sequence number already applied."""
 
 
-def _require_rising_seq(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """Commands must arrive in rising ``seq`` across batches; refuse a batch that goes back."""
-    done = log.read(DECISIONS, DECISION_SCHEMA, before=batch_id).agg(F.max("seq").alias("m"))
-    low = batch.agg(F.min("seq").alias("low"))
-    clash = low.crossJoin(done).where(F.col("low") <= F.col("m")).take(1)
-    if clash:
-        raise OutOfOrderCommands(f"batch {batch_id} starts at seq {clash[0].low}, already applied up to {clash[0].m}")
+def _require_rising_seq(log: BatchLog, batch: DataFrame, batch_id: int) -> int | None:
+    """Commands must arrive in rising ``seq`` across batches; refuse a batch that goes back.
+
+    The commit records hold how far earlier batches came, so their decisions
+    aren't read again.  Returns the batch's own highest ``seq``.
+    """
+    done = log.commits().where(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0]
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if None not in (done, low) and low <= done:
+        raise OutOfOrderCommands(f"batch {batch_id} starts at seq {low}, already applied up to {done}")
+    return high if done is None else max(done, high or done)
 
 
 def stream_commands(
@@ -185,7 +189,7 @@ def stream_commands(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        _require_rising_seq(log, batch, batch_id)
+        last_seq = _require_rising_seq(log, batch, batch_id)
         attempt = log.new_attempt()
         t = _state_before(log, stored, batch_id)
         result = writes.apply_check_commands(t, batch, as_of, bases=stored)
@@ -200,7 +204,7 @@ def stream_commands(
         )
         log.write(PAYMENTS, batch_id, attempt, payments)
         log.write(DECISIONS, batch_id, attempt, result.decisions)
-        log.commit(batch_id, attempt)
+        log.commit(batch_id, attempt, last_seq)
 
     stream = _read_stream(spark, source, COMMAND_SCHEMAS["check_commands"], options)
     return _start(stream.writeStream.foreachBatch(apply), f"{out}/_checkpoint", available_now)

@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from peerflow.schema import COMMAND_SCHEMAS, SCHEMAS
 
@@ -15,6 +16,9 @@ ALL_TABLES = tuple(SCHEMAS) + tuple(COMMAND_SCHEMAS)
 
 
 def data_root() -> str:
+    """The folder of test tables; tests that need it are skipped where none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with sf0.001, sf0.01, sf0.1 and odd", allow_module_level=True)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, toxicity, vector_links
-from peerflow.llm import token_files as token_files_
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, token_files, toxicity, vector_links
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
 from peerflow.plans.io import run_folder
@@ -36,11 +35,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_copies(read_table(spark, folder, "documents"))
 
 
-def token_files(spark: SparkSession, folder: str) -> DataFrame:
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read back where each one lies, with a checksum of its ids."""
     path = f"{run_folder(spark, 'tokens')}/ids"
-    token_files_.write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer(), end_id=2)
-    return token_files_.read_token_files(spark, path)
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer(), end_id=2)
+    return token_files.read_token_files(spark, path)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each function takes a :class:`~peerflow.tables.Tables` and its parameters and
 returns a lazy DataFrame.  Facts are aggregated before they are joined, hot
 keys are left to partial aggregation and adaptive skew handling, and only
-one-row scalars or the fixed-size task catalogue are broadcast.
+one-row scalars are broadcast.
 """
 
 from __future__ import annotations

@@ -39,3 +39,24 @@ def campus_time(t: Tables) -> DataFrame:
         F.count_if(entry & ~F.coalesce(F.col("next_state") == LEFT, F.lit(False))).alias("open_visits"),
         F.count_if(~entry & ~F.coalesce(F.col("prev_state") == ENTERED, F.lit(False))).alias("stray_exits"),
     )
+
+
+def campus_peak(t: Tables) -> DataFrame:
+    """Per date, the most peers on campus at one time and the earliest time it was reached.
+
+    A peer's last gate row at a time says whether it is on campus from then on.
+    Arrivals and departures are summed per time first, so the running total of a
+    day has one row for each moment at which somebody passed the gate.
+    """
+    rows = t.time_tracking.where(F.col("state").isin(ENTERED, LEFT) & F.col("time_us").isNotNull() & F.col("date").isNotNull())
+    last = rows.groupBy("peer", "date", "time_us").agg((F.max_by("state", "id") == ENTERED).cast("long").alias("inside"))
+    before = F.lag("inside", 1, 0).over(Window.partitionBy("peer", "date").orderBy("time_us"))
+    moments = last.withColumn("change", F.col("inside") - before).groupBy("date", "time_us").agg(F.sum("change").alias("change"))
+    present = F.sum("change").over(Window.partitionBy("date").orderBy("time_us"))
+    return (
+        moments.withColumn("present", present)
+        .groupBy("date")
+        .agg(F.max(F.struct("present", (-F.col("time_us")).alias("early"))).alias("peak"))
+        .where("peak.present > 0")
+        .select("date", F.col("peak.present").alias("peak_peers"), (-F.col("peak.early")).alias("peak_us"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peerflow.functions import percent_2dp
 from peerflow.functions.columns import ratio_2dp
 from peerflow.operators.outcomes import check_outcomes
+from peerflow.operators.sequences import last_value
 from peerflow.schema import START
 from peerflow.session import checkpointed
 from peerflow.tables import Tables, unique_rows
@@ -61,3 +62,42 @@ def reviewer_load(t: Tables) -> DataFrame:
     return load.join(totals, "week").select(
         "checking_peer", "week", "reviews", percent_2dp(F.col("reviews"), F.col("week_reviews")).alias("share_pct")
     )
+
+
+def peer_streaks(t: Tables) -> DataFrame:
+    """Per peer, the longest run of passed checks in id order; failures end a run, pending checks don't.
+
+    Every pass is put down to the failure before it, found over bounded ranges
+    of ids, so a hot peer's checks stay spread over tasks.
+    """
+    checks = check_outcomes(t).select("peer", F.col("id").alias("seq"), "is_success", "is_failure")
+    failure = F.when(F.col("is_failure"), F.col("seq"))
+    runs = last_value(checks, ["peer"], failure, "after", inclusive=False)
+    passed = F.count_if(F.col("is_success") & ~F.col("is_failure"))
+    return runs.groupBy("peer", "after").agg(passed.alias("n")).groupBy("peer").agg(F.max("n").alias("longest_streak"))
+
+
+def _first_passes(t: Tables) -> DataFrame:
+    """The lowest id of each peer's passed checks of a task."""
+    return check_outcomes(t).where("is_success").groupBy("peer", "task").agg(F.min("id").alias("passed_id"))
+
+
+def available_tasks(t: Tables) -> DataFrame:
+    """The tasks each peer may start next: not passed yet, and without a prerequisite or with a passed one."""
+    peers = t.peers.select(F.col("nickname").alias("peer")).where("peer is not null").distinct()
+    tasks = t.tasks.select(F.col("title").alias("task"), "parent_task").distinct()
+    passed = checkpointed(_first_passes(t).select("peer", "task"))
+    open_to_all = peers.crossJoin(tasks.where("parent_task is null").select("task"))  # every such pair is a result
+    unlocked = (
+        passed.withColumnRenamed("task", "parent_task").join(tasks, "parent_task").join(peers, "peer", "left_semi").select("peer", "task")
+    )
+    return open_to_all.union(unlocked).distinct().join(passed, ["peer", "task"], "left_anti")
+
+
+def audit_prerequisites(t: Tables) -> DataFrame:
+    """Checks that a peer started before passing the task's prerequisite, earlier meaning a lower id."""
+    tasks = t.tasks.where("parent_task is not null").select(F.col("title").alias("task"), "parent_task").distinct()
+    passes = _first_passes(t).withColumnRenamed("task", "parent_task")
+    checks = unique_rows(t.checks).select("id", "peer", "task").join(tasks, "task")
+    early = F.col("passed_id").isNull() | (F.col("passed_id") >= F.col("id"))
+    return checks.join(passes, ["peer", "parent_task"], "left").where(early).select("id", "peer", "task", "parent_task")

@@ -131,3 +131,19 @@ def task_pass_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def reviewer_load(spark: SparkSession, root: str) -> DataFrame:
     return progress.reviewer_load(load_tables(spark, root))
+
+
+def peer_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return progress.peer_streaks(load_tables(spark, root))
+
+
+def available_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return progress.available_tasks(load_tables(spark, root))
+
+
+def audit_prerequisites(spark: SparkSession, root: str) -> DataFrame:
+    return progress.audit_prerequisites(load_tables(spark, root))
+
+
+def campus_peak(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.campus_peak(load_tables(spark, root))

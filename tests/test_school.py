@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from peerflow.operators import audits, outcomes, progress, quality, reports, variants
+from peerflow.operators import attendance, audits, outcomes, progress, quality, reports, variants
 from peerflow.schema import KEYS, REFERENCES, SCHEMAS
 from tests.school import HOUR, ROWS, day, school
 
@@ -97,6 +97,19 @@ def test_task_pass_rate(t):
     assert got["C1_hello"] == (5, 2, 2, 1, 2, Decimal("2.00"))
 
 
+def test_progress(t):
+    assert rows(progress.peer_streaks(t)) == [("ada", 3), ("bo", 1), ("cy", 1), ("dee", 0)]
+    assert rows(progress.available_tasks(t)) == [
+        ("ada", "SQL1_views"), ("bo", "C2_pipes"), ("bo", "SQL1_views"), ("cy", "C1_hello"), ("cy", "DO1_disks"),
+        ("dee", "C1_hello"), ("eli", "C1_hello"),
+    ]
+    assert rows(progress.audit_prerequisites(t)) == [(7, "cy", "SQL1_views", "C1_hello")]
+
+
+def test_campus_peak(t):
+    assert rows(attendance.campus_peak(t)) == [(day(3, 8), 3, 9 * HOUR)]
+
+
 def test_a_sound_school_has_no_violations(t):
     assert rows(quality.validate_all(t)) == []
 

@@ -127,16 +127,15 @@ def grown(term: str, counts: dict[str, tuple[int, int]]) -> str:
     return term
 
 
-def fit_lexicon(labelled: DataFrame, most_rows: int = 12000, purity: float = 0.97, silence: float = 0.0001) -> Lexicon:
+def fit_lexicon(labelled: DataFrame, purity: float = 0.97, silence: float = 0.0001) -> Lexicon:
     """Learn terms from rows of ``id``, ``text`` and ``toxic`` (0 or 1).
 
-    At most ``most_rows`` rows are used, chosen by a hash of their id.  A term is
-    in few clean documents and in so many toxic ones that chance can't explain it.  Misspellings of
+    ``training_rows`` makes such rows from documents and labels.  A term is in few clean documents and in so many toxic ones that chance can't explain it.  Misspellings of
     it count if they turn up in no more than ``silence`` of the clean documents.
     A term of toxic texts that all have about the same length is dropped: it comes
     from copies of a text that is toxic for another reason.
     """
-    rows = checkpointed(labelled.where("toxic is not null and id is not null").orderBy(F.xxhash64("id"), "id").limit(most_rows).repartition(16))
+    rows = checkpointed(labelled.where("toxic is not null").repartition(16))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
@@ -156,7 +155,7 @@ def fit_lexicon(labelled: DataFrame, most_rows: int = 12000, purity: float = 0.9
     # Of the words in k documents, a share of rate^k is in toxic ones only by chance.
     least = next(k for k in range(3, 50) if numbers.get(k, 0) * rate**k < 0.1)
     strong = sums.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
-    counts = {row.term: (row.toxic, row.clean) for row in strong.collect()}  # most_rows bounds them
+    counts = {row.term: (row.toxic, row.clean) for row in strong.collect()}  # the sample bounds them
     terms: dict[str, float] = {}
     for term in sorted(counts, key=len):
         if not any(term[:n] in terms or term[:n] in counts for n in range(STEMS[0], len(term))):
@@ -201,10 +200,15 @@ def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col:
     return texts.mapInArrow(run, f"{id_col} {texts.schema['id'].dataType.simpleString()}, score double")
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, train: Column | bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts of the labelled documents for which ``train``, a condition on the labels' id, holds."""
-    marked = labels.where(F.lit(train) if train is True else train).select(F.col(id_col).alias("id"), "toxic")
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marked, "id")
+def training_rows(docs: DataFrame, labels: DataFrame, train: Column | None = None, most_rows: int = 12000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts and labels of at most ``most_rows`` labelled documents, chosen by a hash of their id.
+
+    ``train`` is a condition on the labels that limits the choice.
+    """
+    usable = labels.where("toxic is not null") if train is None else labels.where(train & F.col("toxic").isNotNull())
+    marked = usable.select(F.col(id_col).alias("id"), "toxic").where("id is not null")
+    marked = marked.orderBy(F.xxhash64("id"), "id").limit(most_rows)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(marked), "id")
 
 
 def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text_col: str = "text") -> DataFrame:

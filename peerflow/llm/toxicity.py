@@ -38,6 +38,7 @@ class Lexicon:
     terms: dict[str, float]
     fuzzy: set[str] = field(default_factory=set)  # terms that misspellings count for
     base: float = 0.0
+    spared: set[str] = field(default_factory=set)  # words of their own, though one edit from a term
 
     def __post_init__(self) -> None:
         self.trie: dict = {}
@@ -53,20 +54,21 @@ class Lexicon:
         self.head_sizes = sorted({len(h) for h in self.heads})
         self.tail_places = sorted({(at + move, at, len(tail)) for at, tail in self.tails for move in (-1, 0, 1)})
 
-    def find(self, word: str) -> tuple[str, bool] | None:
-        """The term that ``word`` begins with, and whether it is spelt exactly."""
+    def find(self, word: str) -> tuple[str, str] | None:
+        """The term that ``word`` begins with, and how it is spelt there."""
         for size in self.sizes:
             if word[:size] in self.terms:
-                return word[:size], True
+                return word[:size], word[:size]
         if any(word[:n] in self.heads for n in self.head_sizes) or any((at, word[a : a + n]) in self.tails for a, at, n in self.tail_places):
-            found = self.walk(self.trie, word, list(range(len(word) + 1)))
-            return found and (found, False)
+            return self.walk(self.trie, word, list(range(len(word) + 1)))
         return None
 
-    def walk(self, node: dict, word: str, row: list[int]) -> str | None:
+    def walk(self, node: dict, word: str, row: list[int]) -> tuple[str, str] | None:
         """Follow the trie as long as some beginning of ``word`` is within one edit of the way so far."""
         if node.get("") in self.fuzzy:
-            return node[""]
+            spelt = word[: max(k for k, edits in enumerate(row) if edits <= 1)]
+            if spelt not in self.spared:
+                return node[""], spelt
         for letter, below in node.items():
             if not letter:
                 continue
@@ -93,7 +95,7 @@ class Scorer:
     def __init__(self, lexicon: Lexicon, most_words: int = 1 << 20):
         self.lexicon, self.most_words = lexicon, most_words
         self.seen: set[str] = set()
-        self.hits: dict[str, tuple[str, bool]] = {}
+        self.hits: dict[str, tuple[str, str]] = {}
 
     def found(self, texts: list[str | None]) -> Iterator[tuple[list[str], set[str]]]:
         """The words of each text, and those among them that match a term."""
@@ -114,8 +116,8 @@ class Scorer:
             clean = 1 - self.lexicon.base
             for at, word in enumerate(words) if own else ():
                 if word in own:
-                    term, exact = self.hits[word]
-                    clean *= 1 - self.lexicon.terms[term] * self.lexicon.weight(words, at) * (1.0 if exact else 0.9)
+                    term, spelt = self.hits[word]
+                    clean *= 1 - self.lexicon.terms[term] * self.lexicon.weight(words, at) * (1.0 if spelt == term else 0.9)
             scores.append(1 - clean)
         return scores
 
@@ -127,11 +129,12 @@ def grown(term: str, counts: dict[str, tuple[int, int]]) -> str:
     return term
 
 
-def fit_lexicon(labelled: DataFrame, purity: float = 0.97, silence: float = 0.0001) -> Lexicon:
+def fit_lexicon(labelled: DataFrame, purity: float = 0.97) -> Lexicon:
     """Learn terms from rows of ``id``, ``text`` and ``toxic`` (0 or 1).
 
-    ``training_rows`` makes such rows from documents and labels.  A term is in few clean documents and in so many toxic ones that chance can't explain it.  Misspellings of
-    it count if they turn up in no more than ``silence`` of the clean documents.
+    ``training_rows`` makes such rows from documents and labels.  A term is in few clean documents and in so many toxic ones that chance can't explain it.  All
+    its misspellings count but those that are words of their own: at least half of
+    the documents having them are clean.
     A term of toxic texts that all have about the same length is dropped: it comes
     from copies of a text that is toxic for another reason.
     """
@@ -168,22 +171,20 @@ def fit_lexicon(labelled: DataFrame, purity: float = 0.97, silence: float = 0.00
         for batch in batches:
             for (words, own), toxic in zip(scorer.found(batch.column("text").to_pylist()), batch.column("toxic").to_pylist(), strict=True):
                 hits = {scorer.hits[w] for w in own}
-                counts.update((term, int(toxic > 0)) for term in {t for t, exact in hits if not exact})
-                sure = {t for t, exact in hits if exact}
+                sure = {term for term, spelt in hits if spelt == term}
+                counts.update((spelt, int(toxic > 0)) for spelt in {spelt for term, spelt in hits if spelt != term})
                 length = round(10 * log(len(words) + 1))
                 counts.update((f"{term} {length}", int(toxic > 0)) for term in sure)
-                counts["", int(toxic > 0)] += not any(exact for _, exact in hits)
-                counts[None, int(toxic > 0)] += 1
+                counts["", int(toxic > 0)] += not sure
         rows = [(*k, n) for k, n in counts.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int32(), pa.int64()))], ["term", "toxic", "n"])
 
     seen = {(t, x): n for t, x, n in rows.mapInArrow(trial, "term string, toxic int, n long").groupBy("term", "toxic").agg(F.sum("n")).collect()}
-    clean = seen.get((None, 0), 0)
-    fuzzy = {t for t in lexicon.fuzzy if seen.get((t, 0), 0) <= silence * clean}
+    spared = {spelt for (spelt, toxic), n in seen.items() if spelt and not toxic and n >= seen.get((spelt, 1), 0)}
     missed, unmarked = seen.get(("", 1), 0), seen.get(("", 1), 0) + seen.get(("", 0), 0)
     lengths = Counter(key.split(" ")[0] for key, toxic in seen if toxic and key and " " in key)
     terms = {t: value for t, value in terms.items() if lengths[t] > least // 2}
-    return Lexicon(terms, fuzzy & terms.keys(), min(0.4, missed / max(1, unmarked)))
+    return Lexicon(terms, lexicon.fuzzy & terms.keys(), min(0.4, missed / max(1, unmarked)), spared)
 
 
 def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,13 +13,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from math import log
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerflow.llm.near_dedup import near_copies
 from peerflow.llm.shared import checkpointed, text_slices
 
 STEMS = range(4, 11)  # letters of a word's beginning that may become a term
@@ -135,29 +137,35 @@ def fit_lexicon(labelled: DataFrame, purity: float = 0.97) -> Lexicon:
     ``training_rows`` makes such rows from documents and labels.  A term is in few clean documents and in so many toxic ones that chance can't explain it.  All
     its misspellings count but those that are words of their own: at least half of
     the documents having them are clean.
-    A term of toxic texts that all have about the same length is dropped: it comes
-    from copies of a text that is toxic for another reason.
+    Copies with the same label, heavily edited ones too, count as one document, or
+    else every rare word of a text that is toxic for another reason would become a
+    term.
     """
-    rows = checkpointed(labelled.where("toxic is not null").repartition(16))
+    rows = labelled.where("toxic is not null").select("text", (F.col("toxic") > 0).cast("int").alias("toxic")).repartition(16)
+    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+    copies = near_copies(rows, similarity=0.5, shingle=2, id_col="row").select("row", F.col("group_id").alias("copy"))
+    alike = rows.join(copies, "row").repartition(16, "copy", "toxic").sortWithinPartitions("copy", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = {w.strip(EDGES) for w in (text or "").lower().split()}
-                counts[int(toxic > 0)].update({w[:n] for w in words for n in STEMS if len(w) >= n})
+        texts = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("copy", "toxic", "text")), strict=True))
+        for (_, toxic), group in groupby(texts, key=itemgetter(0, 1)):
+            words = {w.strip(EDGES) for _, _, text in group for w in (text or "").lower().split()}
+            counts[toxic].update({w[:n] for w in words for n in STEMS if len(w) >= n})
+            counts[toxic][""] += 1
         own = list(counts[1])
         clean = [(w, 0, n) for w, n in counts[0].items()]
         rows = [(w, counts[1][w], 0) for w in own] + clean
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))], ["term", "toxic", "clean"])
 
-    sums = rows.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    sums = alike.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sums = checkpointed(sums)
-    numbers = dict(sums.groupBy((F.col("toxic") + F.col("clean")).alias("n")).count().where("n < 40").collect())
-    rate = rows.agg(F.avg((F.col("toxic") > 0).cast("int"))).first()[0] or 0.0
+    numbers = dict(sums.where("term != ''").groupBy((F.col("toxic") + F.col("clean")).alias("n")).count().where("n < 40").collect())
+    texts = sums.where("term = ''").first()
+    rate = texts.toxic / (texts.toxic + texts.clean) if texts else 0.0
     # Of the words in k documents, a share of rate^k is in toxic ones only by chance.
     least = next(k for k in range(3, 50) if numbers.get(k, 0) * rate**k < 0.1)
-    strong = sums.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
+    strong = sums.where((F.col("term") != "") & (F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
     counts = {row.term: (row.toxic, row.clean) for row in strong.collect()}  # the sample bounds them
     terms: dict[str, float] = {}
     for term in sorted(counts, key=len):
@@ -169,22 +177,18 @@ def fit_lexicon(labelled: DataFrame, purity: float = 0.97) -> Lexicon:
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, scorer = Counter(), Scorer(lexicon)
         for batch in batches:
-            for (words, own), toxic in zip(scorer.found(batch.column("text").to_pylist()), batch.column("toxic").to_pylist(), strict=True):
+            for (_, own), toxic in zip(scorer.found(batch.column("text").to_pylist()), batch.column("toxic").to_pylist(), strict=True):
                 hits = {scorer.hits[w] for w in own}
                 sure = {term for term, spelt in hits if spelt == term}
-                counts.update((spelt, int(toxic > 0)) for spelt in {spelt for term, spelt in hits if spelt != term})
-                length = round(10 * log(len(words) + 1))
-                counts.update((f"{term} {length}", int(toxic > 0)) for term in sure)
-                counts["", int(toxic > 0)] += not sure
+                counts.update((spelt, toxic) for spelt in {spelt for term, spelt in hits if spelt != term})
+                counts["", toxic] += not sure
         rows = [(*k, n) for k, n in counts.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int32(), pa.int64()))], ["term", "toxic", "n"])
 
     seen = {(t, x): n for t, x, n in rows.mapInArrow(trial, "term string, toxic int, n long").groupBy("term", "toxic").agg(F.sum("n")).collect()}
     spared = {spelt for (spelt, toxic), n in seen.items() if spelt and not toxic and n >= seen.get((spelt, 1), 0)}
     missed, unmarked = seen.get(("", 1), 0), seen.get(("", 1), 0) + seen.get(("", 0), 0)
-    lengths = Counter(key.split(" ")[0] for key, toxic in seen if toxic and key and " " in key)
-    terms = {t: value for t, value in terms.items() if lengths[t] > least // 2}
-    return Lexicon(terms, lexicon.fuzzy & terms.keys(), min(0.4, missed / max(1, unmarked)), spared)
+    return Lexicon(terms, lexicon.fuzzy, min(0.4, missed / max(1, unmarked)), spared)
 
 
 def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

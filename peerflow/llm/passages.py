@@ -26,6 +26,7 @@ from peerflow.llm.words import Words, mixed, words_of
 ANCHOR = 12  # words at the start of a suffix that it is sorted by
 REACH = 62  # windows around a suffix, one bit each; longer runs start a new suffix
 PLACES = np.uint64((1 << 20) - 1)  # low bits of a minimiser's hash, which give way to its place
+TEXT = ["id", "version"]  # what a text is known by: its row's id and a hash of the text itself
 GROUP_ROWS = 1 << 16  # neighbours compared in one task
 
 
@@ -88,9 +89,9 @@ def retained_suffixes(texts: DataFrame, length: int) -> DataFrame:
             for part in text_slices(batch, "text"):
                 found = suffixes_of(words_of(part.column("text")), length)
                 columns = [found.low.astype(np.int32), found.count.astype(np.int32), found.key.view(np.int64), found.around.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(found.text)), *map(pa.array, columns)], ["id", "low", "windows", "key", "around"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(found.text)) for c in TEXT), *map(pa.array, columns)], [*TEXT, "low", "windows", "key", "around"])
 
-    return texts.mapInArrow(run, "id long, low int, windows int, key long, around long")
+    return texts.mapInArrow(run, "id long, version long, low int, windows int, key long, around long")
 
 
 def compared_neighbours(texts: DataFrame, groups: DataFrame, length: int) -> DataFrame:
@@ -115,7 +116,7 @@ def compared_neighbours(texts: DataFrame, groups: DataFrame, length: int) -> Dat
                 taken = np.arange(offsets[-1]) + np.repeat(found.at[at] - offsets[:-1], sizes)
                 hashes = pa.ListArray.from_arrays(offsets.astype(np.int32), found.windows[taken].view(np.int64))
                 names = ["key", "around", "low", "n", "parts"]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *(rows.field(c) for c in names), hashes], ["id", *names, "hashes"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(owner)) for c in TEXT), *(rows.field(c) for c in names), hashes], [*TEXT, *names, "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key", "part"]):
@@ -123,10 +124,10 @@ def compared_neighbours(texts: DataFrame, groups: DataFrame, length: int) -> Dat
             hashes, owner = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
             sizes = np.bincount(owner, minlength=table.num_rows)
             place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            ids, low, n, parts, part = (table.column(c).to_numpy() for c in ("id", "low", "n", "parts", "part"))
+            ids, versions, low, n, parts, part = (table.column(c).to_numpy() for c in (*TEXT, "low", "n", "parts", "part"))
             own = (hashes.view(np.uint64) % parts[owner].astype(np.uint64)).astype(np.int64) == part[owner]
             hashes, owner, place = hashes[own], owner[own], place[own]
-            order = np.lexsort((low[owner] + place, ids[owner], hashes))
+            order = np.lexsort((low[owner] + place, versions[owner], ids[owner], hashes))
             hashes, owner, place = hashes[order], owner[order], place[order]
             start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, dtype=np.int64)
             total = np.add.reduceat(n[owner], start) if len(start) else start
@@ -140,54 +141,59 @@ def compared_neighbours(texts: DataFrame, groups: DataFrame, length: int) -> Dat
             yield pa.RecordBatch.from_arrays([*(table.column(c).combine_chunks() for c in ("key", "around")), *map(pa.array, sums)], ["key", "around", "repeated", "first"])
 
     columns = "key long, around long, low int, n long, parts long"
-    per_text = groups.groupBy("id").agg(F.collect_list(F.struct("key", "around", "low", "n", "parts")).alias("groups"))
+    per_text = groups.groupBy(*TEXT).agg(F.collect_list(F.struct("key", "around", "low", "n", "parts")).alias("groups"))
     per_text = checkpointed(per_text)
-    own = filtered_by(texts, per_text.select("id"), "id", "leftsemi").join(per_text, "id")
-    extended = own.mapInArrow(extend, f"id long, {columns}, hashes array<long>")
+    own = filtered_by(texts, per_text.select(*TEXT), TEXT, "leftsemi").join(per_text, TEXT)
+    extended = own.mapInArrow(extend, f"id long, version long, {columns}, hashes array<long>")
     dealt = extended.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     neighbours = dealt.repartition("key", "part").sortWithinPartitions("key", "part")
     found = neighbours.mapInArrow(compare, "key long, around long, repeated long, first long")
     return found.groupBy("key", "around").agg(F.bit_or("repeated").alias("repeated"), F.bit_or("first").alias("first"))
 
 
-def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every stretch of at least ``length`` words that also occurs elsewhere in ``docs``.
-
-    Returns one row per stretch: the id, ``start`` and ``end`` (word numbers, end
-    not included) and ``first``, true where none of it has an earlier occurrence
-    by id and place.  Case and punctuation don't count, see ``words``.
-
-    Null, empty and shorter texts have no such stretch, and rows with a null id
-    are left out.  Rows that share an id count as one text each.  An empty table
-    gives an empty result.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+def stretches_by_text(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``repeated_passages`` with ``id`` and ``version`` of their text."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")).where("id is not null")
     suffixes = retained_suffixes(texts, length)
-    alike = suffixes.groupBy("key", "around").agg(F.min(F.struct("id", "low")).alias("at"), F.count("*").alias("n"))
+    alike = suffixes.groupBy("key", "around").agg(F.min(F.struct(*TEXT, "low")).alias("at"), F.count("*").alias("n"))
     keys = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
     parts = F.ceil(F.col("kinds") / GROUP_ROWS)
     groups = checkpointed(alike.join(keys, "key").select("key", "around", "at.*", "n", parts.alias("parts")))
     marks = compared_neighbours(texts, groups, length)
-    marks = checkpointed(groups.select("key", "around", F.struct("id", "low").alias("at")).join(marks.where("repeated != 0"), ["key", "around"]))
+    marks = checkpointed(groups.select("key", "around", F.struct(*TEXT, "low").alias("at")).join(marks.where("repeated != 0"), ["key", "around"]))
     found = suffixes.join(marks, ["key", "around"])
-    own = F.struct("id", "low") == F.col("at")
+    own = F.struct(*TEXT, "low") == F.col("at")
     first = F.when(own, F.col("first")).otherwise(0)
-    per_text = found.select("id", "low", "repeated", first.alias("first")).groupBy("id").agg(F.collect_list(F.struct("low", "repeated", "first")).alias("marks"))
+    per_text = found.select(*TEXT, "low", "repeated", first.alias("first")).groupBy(*TEXT).agg(F.collect_list(F.struct("low", "repeated", "first")).alias("marks"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes = np.arange(REACH)
         for batch in batches:
             rows = []
-            for doc, marks in zip(batch.column("id").to_pylist(), batch.column("marks"), strict=True):
+            for doc, version, marks in zip(*(batch.column(c).to_pylist() for c in TEXT), batch.column("marks"), strict=True):
                 low, repeated, first = (marks.values.field(c).to_numpy() for c in ("low", "repeated", "first"))
                 for bits, is_first in ((repeated & first, True), (repeated & ~first, False)):
                     starts = np.unique((low[:, None] + lanes)[(bits[:, None] >> lanes & 1).astype(bool)])
                     if len(starts):
                         cut = np.flatnonzero(np.diff(starts) > length)
-                        rows += [(doc, int(a), int(b) + length, is_first) for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, -1)], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.bool_()))], [id_col, "start", "end", "first"])
+                        rows += [(doc, version, int(a), int(b) + length, is_first) for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, -1)], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((*[pa.int64()] * 4, pa.bool_()))], [*TEXT, "start", "end", "first"])
+
+    return per_text.mapInArrow(stretches, "id long, version long, start long, end long, first boolean")
 
-    return per_text.mapInArrow(stretches, f"{id_col} long, start long, end long, first boolean")
+
+def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every stretch of at least ``length`` words that also occurs elsewhere in ``docs``.
+
+    Returns one row per stretch: the id, ``start`` and ``end`` (word numbers, end
+    not included) and ``first``, true where none of it has an earlier occurrence
+    by id and place.  Case and punctuation don't count, see ``words``.
+
+    Null, empty and shorter texts have no such stretch, and rows with a null id
+    are left out.  Different texts that share an id are told apart.  An empty table
+    gives an empty result.
+    """
+    return stretches_by_text(docs, length, id_col, text_col).select(F.col("id").alias(id_col), "start", "end", "first")
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,10 +201,10 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
 
     Documents of which nothing is left are dropped; all others keep their columns.
     """
-    later = repeated_passages(docs, length, id_col, text_col).where("not first")
-    cuts = checkpointed(later.groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts")))
-    same = F.col(id_col) == F.col("_id")
-    touched = filtered_by(docs, cuts.select("_id"), same, "leftsemi").join(cuts, same).drop("_id")
+    later = stretches_by_text(docs, length, id_col, text_col).where("not first")
+    cuts = checkpointed(later.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts")))
+    same = (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_version"))
+    touched = filtered_by(docs, cuts.select("_id", "_version"), same, "leftsemi").join(cuts, same).drop("_id", "_version")
     schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,5 +221,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
                 left = part.set_column(part.schema.get_field_index(text_col), text_col, pa.array(texts, pa.string())).drop_columns(["_cuts"])
                 yield left.filter(pc.not_equal(left.column(text_col), ""))
 
-    rest = filtered_by(docs, cuts.select("_id"), same, "leftanti")
+    rest = filtered_by(docs, cuts.select("_id", "_version"), same, "leftanti")
     return rest.unionByName(touched.mapInArrow(cut, schema))

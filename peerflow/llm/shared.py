@@ -26,7 +26,7 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def filtered_by(rows: DataFrame, keys: DataFrame, on: str | Column, how: str) -> DataFrame:
+def filtered_by(rows: DataFrame, keys: DataFrame, on: str | list[str] | Column, how: str) -> DataFrame:
     """Semi or anti join of rows with long texts and stored keys.
 
     Up to ``BROADCAST_ROWS`` keys go to the texts; beyond that, both sides are

@@ -115,6 +115,16 @@ def test_passages_stay_where_they_occur_first(spark):
     assert left == {0: f"{own[0]} {shared} {own[1]}", 1: f"{own[2]} {own[3]}", 2: f"{own[4]} {own[5]}", 4: None}
 
 
+def test_passages_of_different_texts_with_one_id(spark):
+    rng = random.Random(10)
+    shared, own = sentence(rng, 60), [sentence(rng, n) for n in (30, 30, 10, 30, 45, 30)]
+    docs = spark.createDataFrame([(min(k, 1), f"{own[2 * k]} {shared} {own[2 * k + 1]}") for k in range(3)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end, r.first) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(0, 30, 90, True), (1, 10, 70, False), (1, 45, 105, False)}
+    left = {r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert left == {f"{own[0]} {shared} {own[1]}", f"{own[2]} {own[3]}", f"{own[4]} {own[5]}"}
+
+
 @pytest.mark.parametrize("job", [exact_dedup.exact_copies, near_dedup.near_copies, passages.repeated_passages, exact_dedup.without_exact_copies, near_dedup.without_near_copies, passages.without_repeated_passages])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []

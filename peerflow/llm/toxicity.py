@@ -4,8 +4,8 @@ The lexicon holds word beginnings that labelled toxic documents have and clean
 ones lack.  It forms a trie.  A word is looked up by running the Levenshtein
 automaton of distance 1 against that trie, which follows all stems at once and
 gives up where none can match any more.  Every hit is then weighed by the words
-around it: a term inside quotation marks or after a reporting word counts less,
-unless somebody is addressed.
+around it: terms inside quotation marks or beside a reporting word never make a
+text toxic on their own, however many there are, unless somebody is addressed.
 """
 
 from __future__ import annotations
@@ -30,7 +30,13 @@ WINDOW = 8  # words on each side of a hit
 OPENING, CLOSING = "\"'“”„«‘‚»", "\"'”“»’‘«"
 EDGES = punctuation + "“”„«»‘’‚…"
 REPORTING = {"said", "says", "wrote", "called", "calls", "quote", "quoted", "word", "term", "sagte", "schrieb", "nannte", "dit", "écrit", "dijo", "escribió"}
-ADDRESSING = {"you", "your", "you're", "du", "dich", "dein", "tu", "toi", "vous", "tú", "te", "usted"}
+ADDRESSING = [  # frequent words of a language, and those that address somebody in it
+    ({"the", "and", "of", "is", "to", "that", "in"}, {"you", "your", "you're"}),
+    ({"der", "die", "das", "und", "ist", "ein", "nicht"}, {"du", "dich", "dein"}),
+    ({"le", "la", "les", "et", "est", "un", "une", "il"}, {"tu", "toi", "te", "vous"}),
+    ({"el", "la", "los", "las", "y", "un", "una", "por"}, {"tú", "tu", "te", "usted"}),
+]
+QUOTED, REPORTED = 0.4, 0.48  # weights of such hits, too low for a score of one half
 
 
 @dataclass
@@ -81,14 +87,40 @@ class Lexicon:
                 return found
         return None
 
-    def weight(self, words: list[str], at: int) -> float:
-        """How far the words around a hit leave it an insult."""
-        before, after = words[max(0, at - WINDOW) : at + 1], words[at : at + WINDOW + 1]
-        near = {w.strip(EDGES) for w in before + after}
-        if near & ADDRESSING:
-            return 1.0
-        quoted = any(w[:1] in OPENING for w in before if w) and any(w.rstrip(".,;:!?")[-1:] in CLOSING for w in after if w.rstrip(".,;:!?"))
-        return 0.4 if quoted else 0.6 if near & REPORTING else 1.0
+
+def addressing(words: list[str]) -> set[str]:
+    """The words that address somebody in the language of a text, or in all that it may be in."""
+    counts = [sum(w in common for w in words) for common, _ in ADDRESSING]
+    return set().union(*(own for n, (_, own) in zip(counts, ADDRESSING, strict=True) if n == max(counts)))
+
+
+def quoted(words: list[str], at: int) -> bool:
+    """Whether the nearest mark before a hit opens a quotation and the nearest one after it closes it."""
+    for k in range(at, max(-1, at - WINDOW - 1), -1):
+        if k < at and len(words[k]) > 1 and words[k].rstrip(".,;:!?").endswith(tuple(CLOSING)):
+            return False
+        if words[k][0] in OPENING:
+            break
+    else:
+        return False
+    for k in range(at, min(len(words), at + WINDOW + 1)):
+        if k > at and len(words[k]) > 1 and words[k][0] in OPENING:
+            return False
+        if words[k].rstrip(".,;:!?").endswith(tuple(CLOSING)):
+            return True
+    return False
+
+
+def weight(words: list[str], at: int, address: set[str]) -> float:
+    """How far the words around a hit leave it an insult."""
+    start, end = max(0, at - WINDOW), min(len(words), at + WINDOW + 1)
+    if address & {w.strip(EDGES) for w in words[start:end]}:
+        return 1.0
+    if quoted(words, at):
+        return QUOTED
+    stops = [k for k in range(start, end) if words[k].rstrip(CLOSING)[-1:] in (".", "!", "?")]
+    start, end = max([start, *(k + 1 for k in stops if k < at)]), min([end, *(k + 1 for k in stops if k >= at)])
+    return REPORTED if REPORTING & {w.strip(EDGES) for w in words[start:end]} else 1.0
 
 
 class Scorer:
@@ -115,12 +147,17 @@ class Scorer:
     def score(self, texts: list[str | None]) -> list[float]:
         scores = []
         for words, own in self.found(texts):
-            clean = 1 - self.lexicon.base
+            clean, excused = 1 - self.lexicon.base, 0.0
+            address = addressing(words) if own else set()
             for at, word in enumerate(words) if own else ():
                 if word in own:
                     term, spelt = self.hits[word]
-                    clean *= 1 - self.lexicon.terms[term] * self.lexicon.weight(words, at) * (1.0 if spelt == term else 0.9)
-            scores.append(1 - clean)
+                    risk, share = self.lexicon.terms[term] * (1.0 if spelt == term else 0.9), weight(words, at, address)
+                    if share < 1:
+                        excused = max(excused, risk * share)
+                    else:
+                        clean *= 1 - risk
+            scores.append(max(1 - clean, excused))
         return scores
 
 

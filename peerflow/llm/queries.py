@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, quality, sharding, token_files, toxicity, vector_links
+from peerflow.llm import byte_bpe, exact_dedup, near_dedup, packing, passages, personal_data, quality, sharding, token_files, toxicity, vector_links
 from peerflow.llm.shared import read_table
 from peerflow.llm.word_ids import default_tokenizer
 from peerflow.plans.io import run_folder
@@ -76,3 +76,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near-identical ones of the same label."""
     return vector_links.linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of their places, and all places.
+
+    The digest covers what its format alone settles; account numbers, which also
+    depend on the words around them, appear in ``spans`` only.
+    """
+    listed = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    by_format = F.filter("findings", lambda f: f["kind"] != "iban")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return personal_data.personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *(count(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(by_format), 256).alias("base_sha256"),
+        listed(F.filter("findings", lambda f: f["score"] >= personal_data.KEPT)).alias("spans"),
+    )

@@ -134,15 +134,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     """Encode every text, add ``end_id`` and cut what is longer than ``capacity`` tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder = WordEncoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = []
-                for doc, code in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
-                    ids = code + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at : at + 4 * capacity]
-                        rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                rows, at = [], 0
+                ids, sizes = encoder.encode(part.column("text"), end_id)
+                for doc, size in zip(part.column("id").to_pylist(), sizes.tolist(), strict=True):
+                    for piece, start in enumerate(range(0, size, capacity)):
+                        own = ids[at + start : at + min(start + capacity, size)]
+                        rows.append((doc, piece, start, len(own), zlib.crc32(own)))
+                    at += size
                 names = ["id", "piece", "start", "length", "crc"]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)

@@ -14,13 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from peerflow.llm.shared import partitions, text_slices
 from peerflow.llm.simple8b import pack, unpack
 from peerflow.llm.word_ids import WordEncoder
 
-RUN_BYTES = 1 << 20  # of text in a run, unless a single document is longer
-RUN = "run int, doc_ids array<long>, sizes array<long>, n long, words binary, offsets binary"
+RUN_BYTES = 4 << 20  # of text in a run, unless a single document is longer
+RUN = pa.schema([
+    ("run", pa.int32()), ("before", pa.int64()),  # its place in the file, and the tokens ahead of it there
+    ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n", pa.int64()), ("words", pa.binary()), ("offsets", pa.binary()),
+])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -32,22 +36,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run = WordEncoder(tokenizer), 0
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder, run, before = WordEncoder(tokenizer), 0, 0
         for batch in batches:
             for part in text_slices(batch, "text", RUN_BYTES):
-                codes = encoder.encode(part.column("text").to_pylist())
-                words, offsets = pack(np.frombuffer(end.join([*codes, b""]), "<u4"))
-                sizes = [len(x) // 4 + 1 for x in codes]
-                yield pa.RecordBatch.from_pylist(
-                    [{"run": run, "doc_ids": part.column("id").to_pylist(), "sizes": sizes, "n": sum(sizes), "words": words.tobytes(), "offsets": offsets.astype("<u4").tobytes()}],
-                    pa.schema([("run", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n", pa.int64()), ("words", pa.binary()), ("offsets", pa.binary())]),
-                )
-                run += 1
+                ids, sizes = encoder.encode(part.column("text"), end_id)
+                words, offsets = pack(ids)
+                columns = [[run], [before], [part.column("id").to_pylist()], [sizes], [len(ids)], [words.tobytes()], [offsets.astype("<u4").tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUN, strict=True)], schema=RUN)
+                run, before = run + 1, before + len(ids)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ordered = texts.repartitionByRange(partitions(docs.sparkSession), "id").sortWithinPartitions("id")
-    ordered.mapInArrow(encode, RUN).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ordered.mapInArrow(encode, from_arrow_schema(RUN)).withColumn("part", F.spark_partition_id()).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -68,9 +68,8 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                 )
 
     stored = spark.read.parquet(path)
-    before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = stored.groupBy("part").agg(F.sum("n").alias("n"))  # a row for each file
-    starts = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
-    runs = stored.select("part", "run", "n").withColumn("run_start", before(Window.partitionBy("part").orderBy("run"))).drop("n")
-    placed = stored.join(runs.join(starts, "part").select("part", "run", (F.col("part_start") + F.col("run_start")).alias("before")), ["part", "run"])
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("part").agg(F.max(F.col("before") + F.col("n")).alias("tokens"))  # a row for each file
+    starts = files.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start"))
+    placed = stored.join(F.broadcast(starts), "part").withColumn("before", F.col("before") + F.col("file_start"))
     return placed.mapInArrow(decode, f"{id_col} long, start long, n_tokens long, ids_crc32 long")

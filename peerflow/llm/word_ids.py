@@ -3,70 +3,122 @@
 from __future__ import annotations
 
 import os
-from array import array
 from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Such tokenizers see the UTF-8 bytes of a letter as Latin-1 characters; bytes without a visible one follow from 256 on.
-HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-LATIN = {c: "".join(chr(256 + HIDDEN.index(b)) if b in HIDDEN else chr(b) for b in chr(c).encode()) for c in range(0x80, 0x130)}
+WORD_END = "</w>"  # closes the last token of each word in the vocabulary
+LINE = 512  # words that the library gets at once
+
+ALPHANUMERIC = np.zeros(256, dtype=bool)
+ALPHANUMERIC[[ord(c) for c in "0123456789abcdefghijklmnopqrstuvwxyz"]] = True
+LATIN = 0xC3  # first UTF-8 byte of the letters À to ÿ
+NO_LETTERS = (0x97, 0xB7)  # second byte of × and ÷, which lie among them
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def words_and_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut at white space and before a word's closing marks, and the number of pieces of each text.
+
+    Every word gives two pieces, the second often empty.  The tokenizer cuts there
+    as well: a letter or digit is never in one token with a mark after it.
+    Texts that may name special tokens, which hold both, are cut at white space only.
+    """
+    texts = pc.fill_null(texts, "")
+    ordinary = not pc.any(pc.match_substring(texts, "<|")).as_py()
+    if ordinary:
+        texts = pc.ascii_lower(texts)  # as the tokenizer does, to have fewer different words
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    cuts = offsets[1:].copy()
+    if ordinary and offsets[-1] > offsets[0]:
+        data = np.frombuffer(words.buffers()[2], np.uint8)
+        ends = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, characters=punctuation)).to_numpy()
+        last, one_before = data[np.maximum(ends - 1, 0)], data[np.maximum(ends - 2, 0)]
+        known = ALPHANUMERIC[last] | (one_before == LATIN) & (last >= 0x80) & ~np.isin(last, NO_LETTERS)
+        cuts = np.where(known & (ends > offsets[:-1]), ends, cuts)
+    both = np.append(np.stack([offsets[:-1], cuts], axis=1).ravel(), offsets[-1:]).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(both), words.buffers()[2]])
+    return pieces, 2 * pc.list_value_length(split).to_numpy()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer of the ``tokenizers`` library that drops white space.
 
     No token of such a tokenizer reaches over white space, so the ids of a text
-    are those of its words in a row.  Words are encoded by the library and kept
-    in a table of at most ``most_words``, beyond
-    those of a few hundred texts, which starts anew when it is full.
+    are those of its words in a row.  Arrow numbers the different words of a
+    batch, the library encodes those not seen before, and numpy lines up the
+    ids.  A table keeps at most ``most_words`` words, beyond those of one batch,
+    and starts anew when it is full.
     """
 
     def __init__(self, path: str, most_words: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.most_words = most_words
-        self.known: dict[str, bytes] = {"": b""}
+        self.forget()
 
-    def learn(self, words: set[str]) -> None:
-        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
+    def forget(self) -> None:
+        self.places: dict[str, int] = {"": 0}  # of every known word in the table
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.starts, self.sizes = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Put new words into the table.
+
+        Words of letters go to the library in long lines, where each has one closing
+        token.  Others, and lines in which some word has more, are encoded word by word.
+        """
+        plain, apart = [], []
         for word in words:
-            # A letter is never in one token with a mark after it: "word," is "word" and ",".
-            stem = word.rstrip(punctuation)
-            if not stem.isalpha() or max(stem) >= "\u0130":
-                others.append(word)
-                continue
-            small = stem.lower()  # all that the tokenizer's normalisation does to such Latin letters
-            code = known.get(small)
-            if code is None:
-                code = known[small] = array("I", [token.id for token in tokenize(small.translate(LATIN))]).tobytes()
-            if len(stem) < len(word):
-                marks = word[len(stem) :]
-                if marks not in known:
-                    known[marks] = self.whole([marks])[0]
-                known[word] = code + known[marks]
+            (plain if word.isalpha() else apart).append(word)
+        known, ids, sizes = [], [], []
+        lines = [plain[start : start + LINE] for start in range(0, len(plain), LINE)]
+        encode = lambda texts: self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for line, code in zip(lines, encode([" ".join(line) for line in lines]), strict=True):
+            own = np.array(code.ids, dtype=np.uint32)
+            ends = np.flatnonzero(self.closes[own]) + 1
+            if len(ends) == len(line):
+                known += line
+                ids.append(own)
+                sizes.append(np.diff(ends, prepend=0))
             else:
-                known[word] = code
-        known.update(zip(others, self.whole(others), strict=True))
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", code.ids).tobytes() for code in codes]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers; a null text has none."""
-        codes = []
-        for start in range(0, len(texts), 256):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[start : start + 256]]
-            words = set().union(*split)
-            unknown = words.difference(self.known)
-            if len(self.known) + 2 * len(unknown) > self.most_words:
-                self.known = {"": b""}
-                unknown = words - {""}
-            self.learn(unknown)
-            codes += [b"".join(map(self.known.__getitem__, words)) for words in split]
-        return codes
+                apart += line
+        codes = [code.ids for code in encode(apart)]
+        ids.append(np.array([number for code in codes for number in code], dtype=np.uint32))
+        sizes.append(np.array([len(code) for code in codes], dtype=np.int64))
+        new = np.concatenate(sizes)
+        self.places.update(zip(known + apart, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(new) - new])
+        self.sizes, self.ids = np.concatenate([self.sizes, new]), np.concatenate([self.ids, *ids])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each closed by ``end_id``, and the number of ids of each text.
+
+        A null text has its end id only.
+        """
+        pieces, counts = words_and_marks(texts)
+        numbered = pieces.dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = [word for word in words if word not in self.places]
+        if len(self.places) + len(unknown) > self.most_words:
+            self.forget()
+            unknown = [word for word in words if word]
+        self.learn(unknown)
+        places = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))[numbered.indices.to_numpy()]
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[places] - (ends - sizes), sizes)
+        at += np.arange(len(at))
+        closed = np.append(0, ends)[np.cumsum(counts)]
+        return np.insert(self.ids[at], closed, end_id), np.diff(closed, prepend=0) + 1

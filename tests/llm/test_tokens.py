@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,8 +40,10 @@ def ids_of(tokenizer, text):
 
 @pytest.mark.parametrize("most_words", [1 << 20, 8])
 def test_word_encoder_equals_the_library(word_tokenizer, most_words):
-    codes = word_ids.WordEncoder(word_ids.default_tokenizer(), most_words).encode(ODD)
-    assert [np.frombuffer(c, "<u4").tolist() for c in codes] == [ids_of(word_tokenizer, t) for t in ODD]
+    encoder = word_ids.WordEncoder(word_ids.default_tokenizer(), most_words)
+    for texts in (ODD, ODD[::-1], []):
+        ids, sizes = encoder.encode(pa.array(texts, pa.string()), 7)
+        assert [i.tolist() for i in np.split(ids, np.cumsum(sizes))[:-1]] == [[*ids_of(word_tokenizer, t), 7] for t in texts]
 
 
 def test_byte_bpe_equals_the_library(bpe, byte_tokenizer):
@@ -54,7 +57,7 @@ def test_byte_bpe_equals_the_library(bpe, byte_tokenizer):
 @given(st.text(max_size=60))
 def test_any_text(bpe, byte_tokenizer, word_tokenizer, text):
     assert list(bpe.encode([text])[0]) == ids_of(byte_tokenizer, text)
-    assert np.frombuffer(ENCODER.encode([text])[0], "<u4").tolist() == ids_of(word_tokenizer, text)
+    assert ENCODER.encode(pa.array([text]), 7)[0].tolist() == [*ids_of(word_tokenizer, text), 7]
 
 
 ENCODER = word_ids.WordEncoder(word_ids.default_tokenizer())

@@ -47,6 +47,17 @@ def _finding(rule: str, column: str, when: Column, parent: str | None = None, re
     )
 
 
+def row_findings(table: str) -> list[Column]:
+    """What each row-level rule of ``table`` finds in a row: a struct of ``rule`` and ``column_name``, or NULL."""
+    found = [_finding("not_null", f.name, F.col(f.name).isNull()) for f in SCHEMAS[table].fields if f.name not in NULLABLE.get(table, ())]
+    if table in ("p2p", "verter"):
+        found.append(_finding("status", "state", F.col("state").isNotNull() & ~F.col("state").isin(*STATES)))
+    if table == "time_tracking":
+        found.append(_finding("visit_state", "state", F.col("state").isNotNull() & ~F.col("state").isin(1, 2)))
+    found += [_finding("length", column, F.length(column) > limit) for tbl, column, limit in LENGTH_LIMITS if tbl == table]
+    return found
+
+
 def _findings(t: Tables, table: str, row_rules: bool = True, references: bool = True) -> DataFrame:
     """One pass over ``table``: its row-level violations and every non-NULL reference it holds.
 
@@ -55,18 +66,7 @@ def _findings(t: Tables, table: str, row_rules: bool = True, references: bool =
     only if that parent has no such key.  Each row yields an array of
     findings that is exploded, so the table is scanned once.
     """
-    found = []
-    if row_rules:
-        for f in SCHEMAS[table].fields:
-            if f.name not in NULLABLE.get(table, ()):
-                found.append(_finding("not_null", f.name, F.col(f.name).isNull()))
-        if table in ("p2p", "verter"):
-            found.append(_finding("status", "state", F.col("state").isNotNull() & ~F.col("state").isin(*STATES)))
-        if table == "time_tracking":
-            found.append(_finding("visit_state", "state", F.col("state").isNotNull() & ~F.col("state").isin(1, 2)))
-        for tbl, column, limit in LENGTH_LIMITS:
-            if tbl == table:
-                found.append(_finding("length", column, F.length(column) > limit))
+    found = row_findings(table) if row_rules else []
     if references:
         for child, column, parent, _ in REFERENCES:
             if child == table:

@@ -405,3 +405,39 @@ def apply_check_commands(
         .unionByName(other)
     )
     return BatchResult(decisions=decisions, added=added, ledger=ledger)
+
+
+# ------------------------------------------------------------- whole days
+
+class CommandsRefused(Exception):
+    """A batch that must be applied whole holds commands that are refused; nothing was stored."""
+
+    def __init__(self, refused: int, sample: list):
+        self.refused, self.sample = refused, sample
+        super().__init__(f"{refused} commands refused, the first: {sample}")
+
+
+def apply_daily_batch(
+    t: Tables, commands: DataFrame, requests: DataFrame, as_of: dt.date, on_error: str = "set_aside", materialize: Materialize = checkpointed
+) -> BatchResult:
+    """Apply the review and test commands, then decide the XP requests by what they left.
+
+    A request can only name a check that was stored before.  ``decisions`` also has
+    ``source``, the input a row is from.  With ``on_error="raise"`` any refusal raises
+    :class:`CommandsRefused`; by default refused rows change nothing.
+    """
+    if on_error not in ("set_aside", "raise"):
+        raise ValueError(f"on_error is {on_error!r}, not 'set_aside' or 'raise'")
+    applied = apply_check_commands(t, commands, as_of, materialize)
+    new = {name: materialize(rows) for name, rows in applied.added.items()}
+    later = t.with_tables(p2p=t.p2p.unionByName(new["p2p"]), verter=t.verter.unionByName(new["verter"]))
+    awarded = add_xp(later, requests, materialize=materialize)
+    decisions = materialize(
+        applied.decisions.withColumn("source", F.lit("check_commands")).unionByName(awarded.decisions.withColumn("source", F.lit("xp_requests")))
+    )
+    if on_error == "raise":
+        refused = decisions.where(~F.col("accepted"))
+        count = refused.count()
+        if count:
+            raise CommandsRefused(count, [tuple(r) for r in refused.select("source", "seq", "reason").orderBy("source", "seq").limit(20).collect()])
+    return BatchResult(decisions, {**new, "xp": awarded.added["xp"]}, applied.ledger)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.operators import audits, ledger, quality
+from peerflow.operators import audits, cleaning, ledger, quality
 from peerflow.plans.io import run_folder, write_new
 from peerflow.tables import load_tables
 
@@ -89,3 +88,10 @@ def transfer_points(spark: SparkSession, root: str) -> DataFrame:
     return write_new(ledger.transfer_points(t, t.p2p), f"{out}/transferred_points")
 
 
+def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Store ten clean tables that load together and, beside them, the rows set aside with the rules they break."""
+    out = run_folder(spark, "clean")
+    split = cleaning.split_deliveries(load_tables(spark, root))
+    for table, rows in split.kept.items():
+        write_new(rows, f"{out}/{table}.parquet")
+    return cleaning.quarantine_report({table: write_new(rows, f"{out}/quarantine/{table}") for table, rows in split.quarantined.items()})

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from operator import itemgetter
 from string import punctuation
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.llm.near_dedup import near_copies
-from peerflow.llm.shared import checkpointed, text_slices
+from peerflow.llm.shared import checkpointed, filtered_by, text_slices
 
 STEMS = range(4, 11)  # letters of a word's beginning that may become a term
 FUZZY_FROM = 5  # shorter terms must match exactly
@@ -37,6 +37,9 @@ ADDRESSING = [  # frequent words of a language, and those that address somebody
     ({"el", "la", "los", "las", "y", "un", "una", "por"}, {"tú", "tu", "te", "usted"}),
 ]
 QUOTED, REPORTED = 0.4, 0.48  # weights of such hits, too low for a score of one half
+MISSPELT = 0.02  # a misspelling is rarer than this part of its term; what isn't is a word of its own
+FEW_TEXTS = 25
+HIT = pa.struct([("term", pa.string()), ("spelt", pa.string()), ("share", pa.float64())])
 
 
 @dataclass
@@ -87,6 +90,19 @@ class Lexicon:
                 return found
         return None
 
+    def score(self, hits: list[dict]) -> float:
+        """The toxicity of a text, from its hits and how far the words around each leave it an insult."""
+        clean, excused = 1 - self.base, 0.0
+        for hit in hits:
+            if hit["spelt"] in self.spared:
+                continue
+            risk = self.terms[hit["term"]] * (1.0 if hit["spelt"] == hit["term"] else 0.9)
+            if hit["share"] < 1:
+                excused = max(excused, risk * hit["share"])
+            else:
+                clean *= 1 - risk
+        return max(1 - clean, excused)
+
 
 def addressing(words: list[str]) -> set[str]:
     """The words that address somebody in the language of a text, or in all that it may be in."""
@@ -144,21 +160,17 @@ class Scorer:
         for words in split:
             yield words, self.hits.keys() & set(words)
 
-    def score(self, texts: list[str | None]) -> list[float]:
-        scores = []
+    def hits_of(self, texts: list[str | None]) -> Iterator[list[dict]]:
+        """Every place of a text that matches a term."""
         for words, own in self.found(texts):
-            clean, excused = 1 - self.lexicon.base, 0.0
             address = addressing(words) if own else set()
-            for at, word in enumerate(words) if own else ():
-                if word in own:
-                    term, spelt = self.hits[word]
-                    risk, share = self.lexicon.terms[term] * (1.0 if spelt == term else 0.9), weight(words, at, address)
-                    if share < 1:
-                        excused = max(excused, risk * share)
-                    else:
-                        clean *= 1 - risk
-            scores.append(max(1 - clean, excused))
-        return scores
+            yield [
+                {"term": self.hits[word][0], "spelt": self.hits[word][1], "share": weight(words, at, address)}
+                for at, word in enumerate(words if own else ()) if word in own
+            ]
+
+    def score(self, texts: list[str | None]) -> list[float]:
+        return [self.lexicon.score(hits) for hits in self.hits_of(texts)]
 
 
 def grown(term: str, counts: dict[str, tuple[int, int]]) -> str:
@@ -217,7 +229,8 @@ def fit_lexicon(labelled: DataFrame, purity: float = 0.97) -> Lexicon:
             for (_, own), toxic in zip(scorer.found(batch.column("text").to_pylist()), batch.column("toxic").to_pylist(), strict=True):
                 hits = {scorer.hits[w] for w in own}
                 sure = {term for term, spelt in hits if spelt == term}
-                counts.update((spelt, toxic) for spelt in {spelt for term, spelt in hits if spelt != term})
+                if not sure:  # else the text would be toxic anyway
+                    counts.update((spelt, toxic) for spelt in {spelt for _, spelt in hits})
                 counts["", toxic] += not sure
         rows = [(*k, n) for k, n in counts.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int32(), pa.int64()))], ["term", "toxic", "n"])
@@ -228,18 +241,52 @@ def fit_lexicon(labelled: DataFrame, purity: float = 0.97) -> Lexicon:
     return Lexicon(terms, lexicon.fuzzy, min(0.4, missed / max(1, unmarked)), spared)
 
 
-def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``score`` (0 to 1) of every row; texts without a term, empty and null ones too, get the lexicon's base."""
+def hits(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """The columns of ``docs`` but the text, and ``hits``, the places that match a term."""
+    kept = [c for c in docs.columns if c != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(lexicon)
         for batch in batches:
-            for part in text_slices(batch, "text", 1 << 20):
-                scores = scorer.score(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores, pa.float64())], [id_col, "score"])
+            for part in text_slices(batch, text_col, 1 << 20):
+                found = list(scorer.hits_of(part.column(text_col).to_pylist()))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(found, pa.list_(HIT))], [*kept, "hits"])
+
+    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    return docs.mapInArrow(run, ", ".join([*fields, "hits array<struct<term string, spelt string, share double>>"]))
+
+
+def with_ordinary_words(lexicon: Lexicon, found: DataFrame) -> Lexicon:
+    """The lexicon, sparing spellings that all documents together show to be words of their own.
+
+    Such a word is no rarer than ``MISSPELT`` of the term it resembles, and stands in texts without any
+    term at least half as often as beside one.  Next to a term of few texts, a single text proves
+    nothing.  No labels are needed.  The lexicon bounds the spellings there can be.
+    """
+    sure = F.exists("hits", lambda h: h["term"] == h["spelt"])
+    spellings = F.array_distinct(F.transform("hits", lambda h: F.struct(h["term"].alias("term"), h["spelt"].alias("spelt"))))
+    counts = found.where(F.size("hits") > 0).select(sure.alias("sure"), F.explode(spellings).alias("hit"))
+    counts = counts.groupBy("hit.term", "hit.spelt").agg(F.count_if("sure").alias("beside"), F.count_if(~F.col("sure")).alias("alone")).collect()
+    texts = {row.term: row.beside for row in counts if row.term == row.spelt}
+    least = lambda term: MISSPELT * texts[term] if texts.get(term, 0) >= FEW_TEXTS else 2
+    ordinary = {row.spelt for row in counts if row.term != row.spelt and row.alone > row.beside / 2 and row.alone >= least(row.term)}
+    return replace(lexicon, spared=lexicon.spared | ordinary)
+
+
+def scored(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id and ``score`` (0 to 1) of every row; texts without a term, empty and null ones too, get the lexicon's base.
+
+    Repeated rows are scored alike, and an empty table gives an empty result.
+    """
+    found = checkpointed(hits(docs.select(F.col(id_col), F.col(text_col)), lexicon, text_col))
+    knowing = with_ordinary_words(lexicon, found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [knowing.score(own) for own in batch.column("hits").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(scores, pa.float64())], [id_col, "score"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, f"{id_col} {texts.schema['id'].dataType.simpleString()}, score double")
+    return found.mapInArrow(run, f"`{id_col}` {found.schema[id_col].dataType.simpleString()}, score double")
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, train: Column | None = None, most_rows: int = 12000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -255,11 +302,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, train: Column | None = Non
 
 def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more, all columns as they were."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(lexicon)
-        for batch in batches:
-            for part in text_slices(batch, text_col, 1 << 20):
-                yield part.filter(pa.array([s < threshold for s in scorer.score(part.column(text_col).to_pylist())], pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+    digest = lambda text: F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
+    texts = docs.select(digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
+    toxic = scored(texts, lexicon, "digest").where(F.col("score") >= threshold).select("digest").distinct()
+    return filtered_by(docs, checkpointed(toxic), digest(docs[text_col]) == F.col("digest"), "left_anti")

@@ -10,6 +10,7 @@ from peerflow.functions.columns import MICROS_PER_SECOND
 from peerflow.schema import ENTERED, LEFT
 from peerflow.tables import Tables, unique_rows
 
+SLICE_US = 60 * MICROS_PER_SECOND
 
 def campus_time(t: Tables) -> DataFrame:
     """Per (peer, date): closed visits, seconds on campus, open visits and stray exits.
@@ -41,22 +42,29 @@ def campus_time(t: Tables) -> DataFrame:
     )
 
 
-def campus_peak(t: Tables) -> DataFrame:
+def campus_peak(t: Tables, slice_us: int = SLICE_US) -> DataFrame:
     """Per date, the most peers on campus at one time and the earliest time it was reached.
 
     A peer's last gate row at a time says whether it is on campus from then on.
-    Arrivals and departures are summed per time first, so the running total of a
-    day has one row for each moment at which somebody passed the gate.
+    Arrivals and departures are summed per time, and running totals stay within
+    slices of the day of ``slice_us``.  Each slice gives its own change and peak; only
+    these meet per day, so no task holds a whole day's gate rows.
     """
     rows = t.time_tracking.where(F.col("state").isin(ENTERED, LEFT) & F.col("time_us").isNotNull() & F.col("date").isNotNull())
     last = rows.groupBy("peer", "date", "time_us").agg((F.max_by("state", "id") == ENTERED).cast("long").alias("inside"))
     before = F.lag("inside", 1, 0).over(Window.partitionBy("peer", "date").orderBy("time_us"))
     moments = last.withColumn("change", F.col("inside") - before).groupBy("date", "time_us").agg(F.sum("change").alias("change"))
-    present = F.sum("change").over(Window.partitionBy("date").orderBy("time_us"))
+    moments = moments.withColumn("slice", int_div(F.col("time_us"), F.lit(slice_us)))
+    present = F.sum("change").over(Window.partitionBy("date", "slice").orderBy("time_us"))
+    slices = moments.withColumn("present", present).groupBy("date", "slice").agg(
+        F.sum("change").alias("change"), F.max(F.struct("present", (-F.col("time_us")).alias("early"))).alias("peak")
+    )
+    earlier = Window.partitionBy("date").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("peak.present") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
     return (
-        moments.withColumn("present", present)
+        slices.select("date", F.struct(total.alias("present"), "peak.early").alias("peak"))
         .groupBy("date")
-        .agg(F.max(F.struct("present", (-F.col("time_us")).alias("early"))).alias("peak"))
+        .agg(F.max("peak").alias("peak"))
         .where("peak.present > 0")
         .select("date", F.col("peak.present").alias("peak_peers"), (-F.col("peak.early")).alias("peak_us"))
     )

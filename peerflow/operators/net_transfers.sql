@@ -1,7 +1,8 @@
 -- Net points per unordered pair, smaller name first: points of the larger name count against the pair.
 SELECT least(checking_peer, checked_peer) AS peer1,
        greatest(checking_peer, checked_peer) AS peer2,
-       CAST(sum(CASE sign(CAST(checking_peer > checked_peer AS INT) - CAST(checking_peer < checked_peer AS INT))
-                WHEN 1 THEN -points_amount WHEN -1 THEN points_amount ELSE 0 END) AS BIGINT) AS points_amount
+       CAST(sum(CASE WHEN checking_peer = checked_peer THEN 0
+                     WHEN checking_peer < checked_peer THEN points_amount
+                     ELSE -points_amount END) AS BIGINT) AS points_amount
 FROM transferred_points
 GROUP BY ALL

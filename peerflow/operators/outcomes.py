@@ -10,7 +10,7 @@ from peerflow.schema import FAILURE, SUCCESS
 from peerflow.tables import Tables, unique_rows
 
 
-def check_outcomes(t: Tables) -> DataFrame:
+def check_outcomes(t: Tables, reviews: DataFrame | None = None) -> DataFrame:
     """Outcome flags and review start time of every distinct check.
 
     ``is_success``: some review row is exactly ``Success`` and some test row
@@ -20,8 +20,9 @@ def check_outcomes(t: Tables) -> DataFrame:
 
     Each log is reduced to one row per check with map-side partial
     aggregation, so a hot check or reviewer never reaches one task whole.
+    ``reviews`` may give that of the review log, if it is known already.
     """
-    reviews = t.p2p.groupBy("check_id").agg(
+    reviews = reviews or t.p2p.groupBy("check_id").agg(
         F.bool_or(F.col("state") == SUCCESS).alias("p2p_success"),
         F.bool_or(F.col("state") == FAILURE).alias("p2p_failure"),
         F.min("time_us").alias("start_us"),

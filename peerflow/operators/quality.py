@@ -14,12 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerflow.schema import KEYS, LENGTH_LIMITS, NULLABLE, REFERENCES, SCHEMAS, STATES, TABLE_NAMES
-from peerflow.session import checkpointed
 from peerflow.tables import Tables
 
-BROADCAST_ROWS = 1 << 16  # values without a parent that are sent to every task; more are shuffled
-VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "key")
-
 
 def _key_text(table: str):
     return F.col(KEYS[table]).cast("string").alias("key")
@@ -35,16 +31,8 @@ def _union(frames: list[DataFrame], t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, frames) if frames else _empty(t)
 
 
-def _finding(rule: str, column: str, when: Column, parent: str | None = None, ref: Column | None = None) -> Column:
-    return F.when(
-        when,
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.lit(parent).cast("string").alias("parent"),
-            (ref.cast("string") if ref is not None else F.lit(None).cast("string")).alias("ref"),
-        ),
-    )
+def _finding(rule: str, column: str, when: Column) -> Column:
+    return F.when(when, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
 def row_findings(table: str) -> list[Column]:
@@ -58,56 +46,26 @@ def row_findings(table: str) -> list[Column]:
     return found
 
 
-def _findings(t: Tables, table: str, row_rules: bool = True, references: bool = True) -> DataFrame:
-    """One pass over ``table``: its row-level violations and every non-NULL reference it holds.
-
-    Row-level findings (NULLs, states, lengths) are violations by themselves;
-    a reference finding names its parent table and value and is a violation
-    only if that parent has no such key.  Each row yields an array of
-    findings that is exploded, so the table is scanned once.
-    """
-    found = row_findings(table) if row_rules else []
-    if references:
-        for child, column, parent, _ in REFERENCES:
-            if child == table:
-                found.append(_finding("foreign_key", column, F.col(column).isNotNull(), parent, F.col(column)))
-    if not found:
-        return _empty(t).select("table_name", "rule", "column_name", "key", F.lit(None).cast("string").alias("parent"),
-                                F.lit(None).cast("string").alias("ref"))
-    rows = t.get(table).select(_key_text(table), F.explode(F.array_compact(F.array(*found))).alias("v"))
-    return rows.select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "key", "v.parent", "v.ref")
-
-
-def _parent_keys(t: Tables, parents: set[str]) -> DataFrame:
-    keys = [
-        t.get(parent).select(F.lit(parent).alias("parent"), F.col(KEYS[parent]).cast("string").alias("ref"))
-        for parent in sorted(parents)
-    ]
-    return reduce(DataFrame.unionByName, keys).where(F.col("ref").isNotNull()).distinct()
-
-
 def _broken_references(t: Tables, tables: tuple[str, ...]) -> DataFrame:
     """References of ``tables`` that name no parent row.
 
-    Each reference is reduced to its distinct values before it meets the parent
-    keys, so a popular value is looked up once.  The few values without a parent
-    are stored and joined back to the rows that hold them.
+    Each reference is an anti join on its own type, reading two columns of the child
+    and the parent's key.  Spark sends small parents to all tasks and splits popular
+    values of large ones.
     """
-    children = {child for child, _, _, _ in REFERENCES}
-    held = _union([_findings(t, table, row_rules=False) for table in tables if table in children], t)
-    if "ref" not in held.columns:
-        return held
-    value = ["table_name", "column_name", "parent", "ref"]
-    parents = {parent for child, _, parent, _ in REFERENCES if child in tables}
-    missing = held.select(*value).distinct().join(_parent_keys(t, parents), ["parent", "ref"], "left_anti")
-    missing = checkpointed(missing)
-    few = missing.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return held.join(F.broadcast(missing) if few else missing, value, "left_semi").select(*VIOLATION_COLUMNS)
+    frames = []
+    for child, column, parent, parent_key in REFERENCES:
+        if child in tables:
+            held = t.get(child).select(_key_text(child), F.col(column).alias("ref")).where(F.col("ref").isNotNull())
+            orphans = held.join(t.get(parent).select(F.col(parent_key).alias("ref")), "ref", "left_anti")
+            frames.append(_violations(orphans, child, "foreign_key", column))
+    return _union(frames, t)
 
 
 def _row_rules(t: Tables, table: str) -> DataFrame:
-    """Row-level violations of ``table`` in one pass."""
-    return _findings(t, table, references=False).select("table_name", "rule", "column_name", "key")
+    """Row-level violations of ``table`` in one pass: each row yields its findings, which are exploded."""
+    found = F.explode(F.array_compact(F.array(*row_findings(table)))).alias("v")
+    return t.get(table).select(_key_text(table), found).select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "key")
 
 
 def row_rule_violations(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
@@ -135,8 +93,7 @@ def validate_primary_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> D
 def validate_foreign_keys(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Rows whose non-NULL reference names no parent row.
 
-    All references meet the union of parent keys in a single join of distinct
-    values.
+    One anti join for each reference.
     """
     return _broken_references(t, tables).distinct()
 
@@ -160,9 +117,8 @@ def validate_lengths(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFr
 def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """All constraint violations of the tables in one report.
 
-    Row-level rules take one scan per table, references meet all parent keys
-    in one join of distinct values, and key uniqueness is one aggregation per
-    table.
+    Row-level rules take one scan per table, each reference is one anti join, and
+    key uniqueness is one aggregation per table.
     """
     parts = [*(_row_rules(t, table) for table in tables), _broken_references(t, tables), validate_primary_keys(t, tables)]
     return _union(parts, t).distinct()

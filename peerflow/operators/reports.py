@@ -244,10 +244,10 @@ def _task_matches(t: Tables, check_tasks: DataFrame) -> DataFrame:
     """Pairs (task, max_xp) of a check task value and each catalogue title occurring in it.
 
     ``_`` in a title matches any one character and ``%`` any run, as in SQL
-    LIKE.  The pattern join runs on distinct task values against the
+    LIKE; a backslash is a character like others.  The pattern join runs on distinct task values against the
     fixed-size catalogue, so no fact row ever meets a nested loop.
     """
-    pattern = F.concat(F.lit("%"), F.col("title"), F.lit("%"))
+    pattern = F.concat(F.lit("%"), F.replace("title", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     return check_tasks.join(t.tasks.select("title", "max_xp"), F.like(F.col("task"), pattern)).select(
         "task", "max_xp"
     )

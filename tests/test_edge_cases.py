@@ -97,6 +97,19 @@ def test_lucky_runs_and_pattern_matches(spark):
     assert [r.lucky_day for r in reports.lucky_days(two_titles, 2).collect()] == [DAY]
 
 
+def test_titles_with_marks_that_patterns_use(spark):
+    """Made-up titles; only "_" and "%" stand for other characters."""
+    titles = ["C1\\a", "C1\\", "D%e", "\\%"]
+    checks = [(1, "ann", "C1\\a", DAY), (2, "ann", "D1\\e", DAY), (3, "ann", "C1a", DAY)]
+    t = make(
+        spark, peers=people("ann", "bob"), tasks=[(title, None, 100) for title in titles], checks=checks,
+        p2p=[(k, k, "bob", "Start", H) for k in (1, 2, 3)], xp=[(k, k, 100) for k in (1, 2, 3)],
+    )
+    matches = 3 + 2  # the first title and the two with a backslash; then the pattern with "%" and the last title
+    assert [r.lucky_day for r in reports.lucky_days(t, matches).collect()] == [DAY]
+    assert reports.lucky_days(t, matches + 1).count() == 0
+
+
 def test_greatest_title_is_in_text_order(spark):
     t = make(
         spark, peers=people("ann", "bob"), tasks=[("C9_x", None, 100), ("C10_x", "C9_x", 100)],

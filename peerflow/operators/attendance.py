@@ -68,3 +68,23 @@ def campus_peak(t: Tables, slice_us: int = SLICE_US) -> DataFrame:
         .where("peak.present > 0")
         .select("date", F.col("peak.present").alias("peak_peers"), (-F.col("peak.early")).alias("peak_us"))
     )
+
+
+def latest_gate_rows(rows: DataFrame) -> DataFrame:
+    """Each peer's gate row with the greatest date, then time, then id."""
+    latest = rows.groupBy("peer").agg(F.max(F.struct("date", "time_us", "id", "state")).alias("last"))
+    return latest.select("last.id", "peer", "last.date", "last.time_us", "last.state")
+
+
+def present_peers(rows: DataFrame) -> DataFrame:
+    """Per peer, the time of its latest gate row, and whether it is on campus.
+
+    Everyone starts a day outside.  So a peer is on campus if its latest row is an
+    entry on the latest day in ``rows``.
+    """
+    latest = latest_gate_rows(rows)
+    today = rows.agg(F.max("date").alias("today"))
+    inside = (F.col("state") == ENTERED) & (F.col("date") == F.col("today"))
+    return latest.crossJoin(F.broadcast(today)).select(
+        "peer", F.col("date").alias("last_date"), F.col("time_us").alias("last_us"), inside.alias("on_campus")
+    )

@@ -26,10 +26,9 @@ LEDGER = "transferred_points"
 def current_tables(spark: SparkSession, stored: Tables, store: str) -> Tables:
     """``stored`` as all committed days of the store have left it."""
     log = BatchLog(spark, store)
-    frames = {name: stored.get(name).unionByName(log.read(name, SCHEMAS[name]).drop("batch_id")) for name in GROWING}
-    last = log.commits().agg(F.max("batch_id")).first()[0]
-    if last is not None:  # each day writes the whole ledger
-        frames[LEDGER] = log.read(LEDGER, SCHEMAS[LEDGER]).where(F.col("batch_id") == last).drop("batch_id")
+    frames = {name: stored.get(name).unionByName(log.read(name, SCHEMAS[name])) for name in GROWING}
+    if log.latest() is not None:  # each day writes the whole ledger
+        frames[LEDGER] = log.read(LEDGER, SCHEMAS[LEDGER])
     return stored.with_tables(**frames)
 
 
@@ -42,19 +41,18 @@ def store_day(
     ``refused_xp_requests``.  With ``on_error="raise"`` a refusal raises
     ``CommandsRefused`` before anything is written.  Days follow each other: one run at a time may write to a store.
     """
-    log = BatchLog(spark, store)
     result = writes.apply_daily_batch(current_tables(spark, stored, store), commands, requests, as_of, on_error)
-    number, attempt = (log.commits().agg(F.max("batch_id")).first()[0] or 0) + 1, log.new_attempt()
+    day = BatchLog(spark, store).open_next()
     for name in GROWING:
-        log.write(name, number, attempt, result.added[name])
-    log.write(LEDGER, number, attempt, result.ledger)
+        day.write(name, result.added[name])
+    day.write(LEDGER, result.ledger, replace=True)
     refused = result.decisions.where(~F.col("accepted"))
     for source, rows in (("check_commands", commands), ("xp_requests", requests)):
         reasons = refused.where(F.col("source") == source).select("seq", "reason")
-        log.write(f"refused_{source}", number, attempt, rows.join(reasons, "seq"))
-    log.write("decisions", number, attempt, result.decisions)
-    log.commit(number, attempt)
-    return log.read("decisions", result.decisions.schema).where(F.col("batch_id") == number).select("source", "seq", "accepted", "reason")
+        day.write(f"refused_{source}", rows.join(reasons, "seq"))
+    decisions = day.write("decisions", result.decisions)
+    day.commit()
+    return decisions.select("source", "seq", "accepted", "reason")
 
 
 def apply_daily_batch(spark: SparkSession, root: str, as_of: dt.date = d.COMMANDS_AS_OF, on_error: str = "set_aside", store: str | None = None) -> DataFrame:

@@ -43,3 +43,10 @@ def stream_commands(spark: SparkSession, root: str, as_of=d.COMMANDS_AS_OF) -> D
     query = streams.stream_commands(spark, _source(root, "check_commands"), load_tables(spark, root), as_of, out)
     query.awaitTermination()
     return streams.decisions(spark, out).select("seq", "accepted")
+
+
+def stream_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Who is on campus after the gate log has been read as a stream."""
+    out = run_folder(spark, "stream-presence")
+    streams.stream_presence(spark, _source(root, "time_tracking"), out).awaitTermination()
+    return streams.current_presence(spark, out)

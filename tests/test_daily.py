@@ -8,6 +8,7 @@ import pytest
 from peerflow.operators.writes import CommandsRefused
 from peerflow.plans import daily
 from peerflow.schema import COMMAND_SCHEMAS
+from peerflow.streaming.batchlog import Batch
 from peerflow.tables import load_tables
 from tests.helpers import data_root
 from tests.model import School, run_commands
@@ -71,7 +72,7 @@ def test_an_unfinished_day_is_not_seen(spark, tmp_path, monkeypatch):
         raise OSError("disk full")
 
     with monkeypatch.context() as patched:
-        patched.setattr(daily.BatchLog, "commit", fail)
+        patched.setattr(Batch, "commit", fail)
         with pytest.raises(OSError):
             daily.store_day(spark, t, *day, AS_OF, store)
     count = lambda: daily.current_tables(spark, t, store).p2p.count() - t.p2p.count()

@@ -13,6 +13,7 @@ JOBS = {
     "p2p": streams.stream_transfer_points,
     "xp_requests": streams.stream_xp,
     "check_commands": streams.stream_commands,
+    "time_tracking": streams.stream_presence,
 }
 
 

@@ -9,9 +9,11 @@ import pytest
 
 from peerflow.operators import writes
 from peerflow.operators.ledger import rebuild_ledger
+from peerflow.plans.sql import reference_sql
+from peerflow.schema import SCHEMAS
 from peerflow.streaming import streams
 from peerflow.tables import load_tables, read_table
-from tests.helpers import data_root
+from tests.helpers import assert_same_rows, data_root, duckdb_rows
 
 AS_OF = dt.date(2024, 9, 1)
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
@@ -69,6 +71,23 @@ def test_stream_transfer_points_equals_rebuild(spark, root):
     assert got == want
 
 
+def test_a_late_copy_of_a_review_pays_nothing(spark):
+    """Made-up reviews: the first one is delivered again after newer ones."""
+    checks = spark.createDataFrame([(1, "bo", "C1_hello", None)], SCHEMAS["checks"])
+    old, new = (7, 1, "ada", "Start", 1), [(n, 1, "ada", "Start", 1) for n in (900, 901)]
+    folder, out = out_dir(), out_dir()
+    chunks = [spark.createDataFrame(rows, SCHEMAS["p2p"]).toArrow() for rows in ([old], new, [old, old], [old, new[1], (902, 1, "ada", "Start", 1)])]
+    run_twice(spark, lambda: streams.stream_transfer_points(spark, folder, checks, out, ONE_FILE_PER_BATCH), folder, chunks)
+    assert [tuple(r) for r in streams.current_ledger(spark, out).collect()] == [("ada", "bo", 4)]
+
+
+def test_stream_presence_equals_sql(spark, root):
+    folder, chunks = split_into_files(root, "time_tracking", 4)
+    out = out_dir()
+    run_twice(spark, lambda: streams.stream_presence(spark, folder, out, ONE_FILE_PER_BATCH), folder, chunks[::-1] + chunks[:1])
+    assert_same_rows(streams.current_presence(spark, out).collect(), duckdb_rows(root, reference_sql("stream_presence")))
+
+
 def test_stream_xp_equals_batch(spark, root):
     folder, chunks = split_into_files(root, "xp_requests", 3, by_seq=True)
     out = out_dir()

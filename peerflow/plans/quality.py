@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerflow.operators import audits, cleaning, ledger, quality
+from peerflow.operators import audits, cleaning, ledger, quality, repair
 from peerflow.plans.io import run_folder, write_new
 from peerflow.tables import load_tables
 
@@ -95,3 +95,12 @@ def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     for table, rows in split.kept.items():
         write_new(rows, f"{out}/{table}.parquet")
     return cleaning.quarantine_report({table: write_new(rows, f"{out}/quarantine/{table}") for table, rows in split.quarantined.items()})
+
+
+def repair_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the ten tables with misspelt states and references set right; returns every replaced value."""
+    t, out = load_tables(spark, root), out or run_folder(spark, "repaired")
+    found = repair.all_corrections(t)
+    for name, rows in repair.repaired(t, found).items():
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    return write_new(repair.replaced_values(t, found), f"{out}/replaced_values")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerflow.operators import attendance, outcomes, progress, reports, variants
+from peerflow.operators import attendance, insight, outcomes, progress, reports, variants
 from peerflow.plans import defaults as d
 from peerflow.tables import load_tables
 
@@ -147,3 +147,11 @@ def audit_prerequisites(spark: SparkSession, root: str) -> DataFrame:
 
 def campus_peak(spark: SparkSession, root: str) -> DataFrame:
     return attendance.campus_peak(load_tables(spark, root))
+
+
+def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    return insight.cohort_activity(load_tables(spark, root))
+
+
+def review_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return insight.review_reliability(load_tables(spark, root))

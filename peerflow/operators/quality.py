@@ -46,8 +46,8 @@ def row_findings(table: str) -> list[Column]:
     return found
 
 
-def _broken_references(t: Tables, tables: tuple[str, ...]) -> DataFrame:
-    """References of ``tables`` that name no parent row.
+def _broken_references(t: Tables, tables: tuple[str, ...], parents: Tables | None = None) -> DataFrame:
+    """References of ``tables`` that name no parent row in ``parents`` (``t`` itself by default).
 
     Each reference is an anti join on its own type, reading two columns of the child
     and the parent's key.  Spark sends small parents to all tasks and splits popular
@@ -57,7 +57,7 @@ def _broken_references(t: Tables, tables: tuple[str, ...]) -> DataFrame:
     for child, column, parent, parent_key in REFERENCES:
         if child in tables:
             held = t.get(child).select(_key_text(child), F.col(column).alias("ref")).where(F.col("ref").isNotNull())
-            orphans = held.join(t.get(parent).select(F.col(parent_key).alias("ref")), "ref", "left_anti")
+            orphans = held.join((parents or t).get(parent).select(F.col(parent_key).alias("ref")), "ref", "left_anti")
             frames.append(_violations(orphans, child, "foreign_key", column))
     return _union(frames, t)
 
@@ -124,5 +124,19 @@ def validate_all(t: Tables, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     return _union(parts, t).distinct()
 
 
+def validate_added(stored: Tables, added: dict[str, DataFrame]) -> DataFrame:
+    """What :func:`validate_all` finds once ``added`` rows join ``stored`` tables that break no rule themselves.
+
+    Rows that are only added to can't break a stored row.  So new rows alone are checked; of
+    the stored ones only the keys are read, to look up parents and keys that are taken.
+    """
+    new = stored.with_tables(**added)
+    merged = stored.with_tables(**{table: stored.get(table).unionByName(rows) for table, rows in added.items()})
+    keys = {table: merged.get(table).select(KEYS[table]).join(rows.select(KEYS[table]).distinct(), KEYS[table], "left_semi") for table, rows in added.items()}
+    tables = tuple(added)
+    parts = [*(_row_rules(new, table) for table in tables), _broken_references(new, tables, merged), validate_primary_keys(stored.with_tables(**keys), tables)]
+    return _union(parts, stored).distinct()
+
+
 def _empty(t: Tables) -> DataFrame:
     return t.peers.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, key string")

@@ -3,9 +3,11 @@
 An import reads a delimited file with the declared schema, appends its rows
 to the stored table and validates the merged tables with every constraint.
 Any violation fails the whole import and nothing is returned for writing;
-otherwise the merged tables are returned.  New ids are always the stored
-maximum plus a sequence number, so after a load every later id exceeds the
-loaded ones without a separate counter.
+otherwise the merged tables are returned.  ``trusted`` says that the stored
+tables come from earlier imports, so that only new rows need checking.
+
+New ids are always the stored maximum plus a sequence number, so after a load
+every later id exceeds the loaded ones without a separate counter.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerflow.operators.ledger import apply_payments, paid_pairs
-from peerflow.operators.quality import validate_all
+from peerflow.operators.quality import validate_added, validate_all
 from peerflow.operators.writes import CODE, xp_reasons
 from peerflow.schema import KEYS, TABLE_NAMES
 from peerflow.session import checkpointed, new_run_dir
@@ -67,7 +69,7 @@ class Loaded:
     loaded: dict[str, DataFrame]
 
 
-def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delimiter: str, multi_line: bool | None = None) -> Loaded:
+def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delimiter: str, multi_line: bool | None = None, trusted: bool = False) -> Loaded:
     """Append files ``{table: path}`` to the stored tables, validating all of them together."""
     loaded, merged, problems = {}, {}, []
     for table, path in files.items():
@@ -76,21 +78,21 @@ def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delim
         loaded[table] = typed(raw, table)
         merged[table] = stored.get(table).unionByName(loaded[table])
     tables = stored.with_tables(**merged)
-    violations = validate_all(tables, tuple(files))
+    violations = validate_added(stored, loaded) if trusted else validate_all(tables, tuple(files))
     for extra in problems:
         violations = violations.unionByName(extra)
     _check(violations)
     return Loaded(tables=tables, loaded=loaded)
 
 
-def import_table(spark: SparkSession, stored: Tables, table: str, path: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
+def import_table(spark: SparkSession, stored: Tables, table: str, path: str, delimiter: str, multi_line: bool | None = None, trusted: bool = False) -> DataFrame:
     """Stored rows plus every file row of ``table``; raises :class:`ImportRejected` on any violation."""
-    return load_files(spark, stored, {table: path}, delimiter, multi_line).tables.get(table)
+    return load_files(spark, stored, {table: path}, delimiter, multi_line, trusted).tables.get(table)
 
 
-def import_p2p_with_ledger(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None) -> tuple[DataFrame, DataFrame]:
+def import_p2p_with_ledger(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None, trusted: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load reviews; each loaded Start pays its reviewer a point. Returns (p2p, ledger)."""
-    done = load_files(spark, stored, {"p2p": path}, delimiter, multi_line)
+    done = load_files(spark, stored, {"p2p": path}, delimiter, multi_line, trusted)
     ledger = apply_payments(done.tables.transferred_points, paid_pairs(done.loaded["p2p"], done.tables.checks))
     return done.tables.p2p, ledger
 
@@ -107,22 +109,22 @@ def _refuse_bad_awards(tables: Tables, awards: DataFrame, semantics: str = CODE)
     )
 
 
-def import_xp_checked(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None) -> DataFrame:
+def import_xp_checked(spark: SparkSession, stored: Tables, path: str, delimiter: str, multi_line: bool | None = None, trusted: bool = False) -> DataFrame:
     """Load awards, refusing the whole file if any award breaks the XP rules."""
-    done = load_files(spark, stored, {"xp": path}, delimiter, multi_line)
+    done = load_files(spark, stored, {"xp": path}, delimiter, multi_line, trusted)
     _refuse_bad_awards(stored, done.loaded["xp"])
     return done.tables.xp
 
 
 def import_all(
-    spark: SparkSession, stored: Tables, folder: str, delimiter: str, apply_rules: bool = False, multi_line: bool | None = None
+    spark: SparkSession, stored: Tables, folder: str, delimiter: str, apply_rules: bool = False, multi_line: bool | None = None, trusted: bool = False
 ) -> Loaded:
     """Load the ten files ``<table>.csv`` of ``folder``, validated together, all or nothing.
 
     With ``apply_rules`` the loaded reviews pay the ledger and every loaded
     award must pass the XP rules.
     """
-    done = load_files(spark, stored, {t: _file_name(folder, t) for t in TABLE_NAMES}, delimiter, multi_line)
+    done = load_files(spark, stored, {t: _file_name(folder, t) for t in TABLE_NAMES}, delimiter, multi_line, trusted)
     if not apply_rules:
         return done
     _refuse_bad_awards(done.tables, done.loaded["xp"])

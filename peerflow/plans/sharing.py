@@ -27,6 +27,7 @@ def pseudonymise_tables(
 
     The list is stored at ``names``, away from the shared tables.  Give the same ``secret`` again to get the
     same pseudonyms; without one, a new secret is drawn and forgotten, so later copies can't be joined with this one.
+    The secret is part of the query plans: keep Spark's event logs of this job as private as the list.
     """
     secret = secret or secrets.token_hex(32)
     t = load_tables(spark, root)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peerflow.operators.quality import row_findings
 from peerflow.schema import KEYS, REFERENCES, SCHEMAS, TABLE_NAMES
-from peerflow.session import checkpointed
+from peerflow.session import checkpointed, stored_rows
 from peerflow.tables import Tables
 
 RULES = "broken_rules"  # of a row set aside: texts like "length peer"; empty if only its parents are at fault
@@ -34,15 +34,16 @@ def _rule(finding: Column) -> Column:
     return F.concat_ws(" ", finding["rule"], finding["column_name"])
 
 
-def _unkept_values(rows: DataFrame, column: str, given: DataFrame, kept: DataFrame) -> DataFrame:
+def _unkept_values(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The values of ``column`` that no kept parent has, and whether some given parent does (``known``).
 
+    ``parents`` has the key of every given parent and whether the row is kept.
     Values are made distinct first, so a popular parent is looked up once.
     """
     values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    missing = values.join(kept.toDF(column), column, "left_anti")
-    known = given.distinct().toDF(column).withColumn("known", F.lit(True))
-    return missing.join(known, column, "left").select(column, F.coalesce("known", F.lit(False)).alias(f"_known_{column}"))
+    held = parents.toDF(column, "_kept").groupBy(column).agg(F.max("_kept").alias("_kept"))
+    missing = values.join(held, column, "left").where(~F.coalesce("_kept", F.lit(False)))
+    return missing.select(column, F.col("_kept").isNotNull().alias(f"_known_{column}"))
 
 
 def _lost_descendants(tasks: DataFrame, lost: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def _lost_descendants(tasks: DataFrame, lost: DataFrame) -> DataFrame:
     return state.where("gone").select("title")
 
 
-def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Mark all but the first of different rows that share a key."""
+def _one_per_key(rows: DataFrame, key: str, sound: Column) -> DataFrame:
+    """Mark all but the first of different sound rows that share a key."""
     others = [c for c in rows.columns if c not in (key, RULES, "_orphan")]
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*others))
-    rules = F.when(F.col("_place") > 1, F.array(F.lit(f"primary_key {key}"))).otherwise(F.col(RULES))
-    return rows.withColumn("_place", place).withColumn(RULES, rules).drop("_place")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_sound"), *others))
+    rules = F.when(F.col("_sound") & (F.col("_place") > 1), F.array(F.lit(f"primary_key {key}"))).otherwise(F.col(RULES))
+    return rows.withColumn("_sound", sound).withColumn("_place", place).withColumn(RULES, rules).drop("_place", "_sound")
 
 
 def split_deliveries(t: Tables) -> Split:
@@ -77,32 +78,34 @@ def split_deliveries(t: Tables) -> Split:
     Rows repeated whole count once.  Of different rows with one key, the first
     in order of their columns stays.  Tasks that name each other as parents stay.
     """
-    kept, quarantined = {}, {}
+    kept, quarantined, parents = {}, {}, {}
+    sound = (F.size(RULES) == 0) & ~F.col("_orphan")
     for table in TABLE_NAMES:
         key, fields = KEYS[table], SCHEMAS[table].fieldNames()
-        rows = t.get(table).select(*fields).distinct()
+        rows = t.get(table).select(*fields)
         no_rules = F.array().cast("array<string>")
         rules = [F.transform(F.array_compact(F.array(*row_findings(table))), _rule)]
         orphan = F.lit(False)
-        for child, column, parent, parent_key in REFERENCES:
+        known_columns = []
+        for child, column, parent, _ in REFERENCES:
             if child == table:
-                given = t.get(parent).select(parent_key)
-                rows = rows.join(_unkept_values(rows, column, given, kept[parent].select(parent_key) if parent in kept else given), column, "left")
+                given = parents[parent] if parent in parents else rows.select(key, F.lit(True))
+                rows = rows.join(_unkept_values(t.get(table), column, given), column, "left")
                 known = F.col(f"_known_{column}")
+                known_columns.append(known)
                 rules.append(F.when(~known, F.array(F.lit(f"foreign_key {column}"))).otherwise(no_rules))
                 orphan = orphan | F.coalesce(known, F.lit(False))
-        marked = checkpointed(rows.select(*fields, F.concat(*rules).alias(RULES), orphan.alias("_orphan")))
-        sound = (F.size(RULES) == 0) & ~F.col("_orphan")
-        marked = marked.where(~sound).union(_one_per_key(marked.where(sound), key))
+        # One shuffle by key serves to drop copies and to compare the rows of a key.
+        spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.select(*fields, *known_columns).repartition(spread, key).distinct()
+        marked = stored_rows(_one_per_key(rows.select(*fields, F.concat(*rules).alias(RULES), orphan.alias("_orphan")), key, sound))
         if any(child == parent == table for child, _, parent, _ in REFERENCES):
-            marked = checkpointed(marked)
             lost = marked.select(key).where(F.col(key).isNotNull()).distinct().join(marked.where(sound).select(key), key, "left_anti")
             gone = _lost_descendants(marked.where(sound), lost)
             marked = marked.join(gone.withColumn("_gone", F.lit(True)), key, "left")
             marked = marked.withColumn("_orphan", F.col("_orphan") | (F.coalesce("_gone", F.lit(False)) & sound))
-        marked = marked.select(*fields, RULES, "_orphan")
-        if any(table == parent for _, _, parent, _ in REFERENCES):
-            marked = checkpointed(marked)
+            marked = stored_rows(marked.select(*fields, RULES, "_orphan"))
+        parents[table] = marked.select(key, sound)
         kept[table] = marked.where(sound).select(*fields)
         quarantined[table] = marked.where(~sound).select(*fields, RULES)
     return Split(Tables(**kept), quarantined)

@@ -77,3 +77,10 @@ def test_no_quarantined_row_can_be_added_back(spark):
         for row in rows.drop("broken_rules").collect():
             back = spark.createDataFrame([row], SCHEMAS[name])
             assert not validate_all(split.kept.with_tables(**{name: split.kept.get(name).union(back)}), (name,)).isEmpty(), row
+
+
+def test_both_halves_are_read_from_stored_rows_without_another_shuffle(spark):
+    split = split_deliveries(school(spark))
+    for frame in [*(rows for _, rows in split.kept.items()), *split.quarantined.values()]:
+        assert frame.inputFiles()
+        assert "Exchange" not in frame._jdf.queryExecution().executedPlan().toString()

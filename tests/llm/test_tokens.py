@@ -134,3 +134,11 @@ def test_empty_table(spark, tmp_path):
     assert byte_bpe.round_trips(none, byte_bpe.default_tokenizer()).collect() == []
     token_files.write_token_files(none, str(tmp_path / "none"), word_ids.default_tokenizer(), end_id=2)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_a_worker_keeps_its_words_between_tasks(monkeypatch):
+    monkeypatch.setattr(word_ids.WordEncoder, "kept", {}, raising=False)
+    first = word_ids.WordEncoder.of_worker(word_ids.default_tokenizer())
+    first.encode(pa.array(["two words"]), 2)
+    again = word_ids.WordEncoder.of_worker(word_ids.default_tokenizer())
+    assert again is first and "words" in again.places

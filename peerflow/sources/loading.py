@@ -21,7 +21,7 @@ from peerflow.operators.ledger import apply_payments, paid_pairs
 from peerflow.operators.quality import validate_added, validate_all
 from peerflow.operators.writes import CODE, xp_reasons
 from peerflow.schema import KEYS, TABLE_NAMES
-from peerflow.session import checkpointed, new_run_dir
+from peerflow.session import checkpointed, new_run_dir, stored_rows
 from peerflow.sources.delimited import bad_times, read_delimited_raw, typed, write_delimited
 from peerflow.tables import Tables
 
@@ -73,7 +73,7 @@ def load_files(spark: SparkSession, stored: Tables, files: dict[str, str], delim
     """Append files ``{table: path}`` to the stored tables, validating all of them together."""
     loaded, merged, problems = {}, {}, []
     for table, path in files.items():
-        raw = checkpointed(read_delimited_raw(spark, path, table, delimiter, multi_line))  # parsed once
+        raw = stored_rows(read_delimited_raw(spark, path, table, delimiter, multi_line))  # parsed once
         problems.append(_time_violations(raw, table))
         loaded[table] = typed(raw, table)
         merged[table] = stored.get(table).unionByName(loaded[table])

@@ -17,6 +17,7 @@ from peerflow.session import checkpointed
 from peerflow.tables import Tables
 
 STATE = "state"
+MOST_SENT = 1 << 20  # corrections that are sent to all tasks: two short texts each
 # Every column that is repaired, as (table, column, what it names).
 REPAIRED = (
     *((table, column, parent) for table, column, parent, _ in REFERENCES if parent in ("peers", "tasks")),
@@ -57,6 +58,11 @@ def corrections(broken: DataFrame, candidates: DataFrame, one_off: bool) -> Data
     return found
 
 
+def sent_if_few(found: DataFrame) -> DataFrame:
+    """Stored corrections, to be sent to all tasks that look them up; more than ``MOST_SENT`` are shuffled with the rows."""
+    return F.broadcast(found) if found.limit(MOST_SENT + 1).count() <= MOST_SENT else found
+
+
 def all_corrections(t: Tables) -> dict[str, DataFrame]:
     """The corrections of peers' names, of task titles and of states, each stored."""
     states = t.peers.sparkSession.createDataFrame([(START,), (SUCCESS,), (FAILURE,)], "value string")
@@ -69,7 +75,7 @@ def all_corrections(t: Tables) -> dict[str, DataFrame]:
     for kind, right in candidates.items():
         texts = [t.get(table).select(F.col(column).alias("value")).where("value is not null").distinct() for table, column, named in REPAIRED if named == kind]
         broken = reduce(DataFrame.union, texts).distinct().join(right, "value", "left_anti")
-        found[kind] = checkpointed(corrections(broken, right, one_off=kind != "peers"))
+        found[kind] = sent_if_few(checkpointed(corrections(broken, right, one_off=kind != "peers")))
     return found
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from peerflow.operators.repair import REPAIRED, corrections
+from peerflow.operators.repair import REPAIRED, all_corrections, corrections, repaired, replaced_values
 from peerflow.plans import quality
 from peerflow.schema import KEYS
 from peerflow.tables import load_tables
@@ -58,3 +58,12 @@ def test_only_one_possible_meaning_counts(spark):
     # A2_DOG has two meanings, B1_cat three; 1A_cat is two characters off.  "x" is one off the empty title.
     assert found == {(" a1_CAT ", "A1_cat"), ("A1_at", "A1_cat"), ("A1_caat", "A1_cat"), ("x", ""), ("", "")}
     assert {r.old_value for r in corrections(broken, titles, one_off=False).collect()} == {" a1_CAT ", ""}
+
+
+def test_tables_are_not_shuffled_to_look_corrections_up(spark, capsys):
+    tables = load_tables(spark, os.path.join(data_root(), "sf0.001"))
+    found = all_corrections(tables)
+    for rows in (repaired(tables, found).p2p, replaced_values(tables, found)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from peerflow.llm import exact_dedup, near_dedup, passages
+from peerflow.llm import exact_dedup, graph, near_dedup, passages
 
 SCHEMA = "doc_id long, text string, keep_id string, n int"  # the last two clash with names that results have
 WORD = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
@@ -96,6 +96,24 @@ def test_large_buckets_and_clusters_are_split(spark, monkeypatch):
     assert {(r.group_id, r.n_links) for r in got} == {(0, 69)}
 
 
+def test_few_links_are_kept_in_few_partitions(spark, monkeypatch):
+    """However many partitions a shuffle has, each pass over a small graph leaves few files."""
+    stored, checkpointed = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links = spark.createDataFrame([(n, n + 1) for n in range(40) if n != 20], "a long, b long")
+        found = {(r.node, r.component) for r in graph.components(links, "a", "b").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {(n, 0 if n <= 20 else 21) for n in range(41)}
+    assert len(stored) > 1 and all(rows.rdd.getNumPartitions() <= 16 for rows in stored[1:])
+
+
 def test_repeated_passages(docs, texts):
     seen = defaultdict(list)
     for i, text in texts:
